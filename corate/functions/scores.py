@@ -42,3 +42,16 @@ def score_value(text: Column | str) -> Column:
 def is_valid_score(text: Column | str) -> Column:
     """True when ``text`` converts to an integer score."""
     return score_value(text).isNotNull()
+
+
+def score_sql(text: str) -> str:
+    """DuckDB SQL for :func:`score_value` of the SQL expression ``text``.
+
+    Used by the reference SQL of the jobs; DuckDB rounds when casting a
+    float to an integer, so it truncates first.
+    """
+    number = f"TRY_CAST(NULLIF(regexp_extract({text}, '{SCORE_PATTERN}', 1), '') AS FLOAT)"
+    return (
+        f"(CASE WHEN isfinite({number}) AND trunc({number})::DOUBLE BETWEEN -2147483648.0 AND 2147483647.0 "
+        f"THEN CAST(trunc({number}) AS INTEGER) END)"
+    )

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corate.operators.ratings import LATEST_RATINGS_SQL
 from corate.session import checkpointed
 
 # Name given to an edge endpoint that the vertex list does not name.
@@ -160,3 +161,68 @@ def aggregate_messages(
     return named.select(
         "vid", F.coalesce("name", F.lit(default_name)).alias("name"), *list(messages)
     )
+
+
+# Reference SQL (DuckDB) over rating_messages, vertex_names and score_edges.
+USER_VERTEX_IDS_SQL = f"""
+SELECT user_id, CAST(row_number() OVER (ORDER BY user_id) - 1 AS BIGINT) AS vid
+FROM (SELECT DISTINCT user_id FROM ({LATEST_RATINGS_SQL}) r) u
+"""
+
+ITEM_VERTEX_IDS_SQL = f"""
+SELECT item_id,
+       CAST((SELECT count(DISTINCT user_id) FROM ({LATEST_RATINGS_SQL}) r0)
+            + row_number() OVER (ORDER BY item_id) AS BIGINT) AS vid
+FROM (SELECT DISTINCT item_id FROM ({LATEST_RATINGS_SQL}) r) i
+"""
+
+GRAPH_VERTICES_SQL = f"""
+SELECT vid, 'user' AS kind, user_id AS name FROM ({USER_VERTEX_IDS_SQL}) u
+UNION ALL
+SELECT vid, 'item' AS kind, item_id AS name FROM ({ITEM_VERTEX_IDS_SQL}) i
+"""
+
+ENCODED_EDGES_SQL = f"""
+SELECT u.vid AS src, i.vid AS dst, r.score
+FROM ({LATEST_RATINGS_SQL}) r
+JOIN ({USER_VERTEX_IDS_SQL}) u USING (user_id)
+JOIN ({ITEM_VERTEX_IDS_SQL}) i USING (item_id)
+"""
+
+USER_ACTIVITY_BY_MESSAGES_SQL = f"""
+SELECT u.vid, u.user_id AS name, count(*)::BIGINT AS activity
+FROM ({LATEST_RATINGS_SQL}) r JOIN ({USER_VERTEX_IDS_SQL}) u USING (user_id)
+GROUP BY u.vid, u.user_id
+"""
+
+_VERTEX_SET_SQL = f"""
+SELECT vid, min(name) AS name FROM vertex_names GROUP BY vid
+UNION ALL
+SELECT vid, '{DEFAULT_VERTEX_NAME}' AS name FROM (
+  SELECT src AS vid FROM score_edges UNION SELECT dst FROM score_edges
+) e WHERE vid NOT IN (SELECT vid FROM vertex_names)
+"""
+
+PROPERTY_GRAPH_SQL = _VERTEX_SET_SQL
+
+TRIPLETS_SQL = f"""
+SELECT e.src, e.dst, e.score, s.name AS src_name, d.name AS dst_name
+FROM score_edges e
+JOIN ({_VERTEX_SET_SQL}) s ON e.src = s.vid
+JOIN ({_VERTEX_SET_SQL}) d ON e.dst = d.vid
+"""
+
+AGGREGATE_MESSAGES_SQL = f"""
+SELECT e.src AS vid, coalesce(any_value(v.name), '{DEFAULT_VERTEX_NAME}') AS name,
+       count(*)::BIGINT AS edges, sum(e.score)::BIGINT AS score_sum
+FROM score_edges e LEFT JOIN ({_VERTEX_SET_SQL}) v ON e.src = v.vid
+GROUP BY e.src
+"""
+
+MISSING_ENDPOINTS_SQL = """
+SELECT vid, sum(s)::BIGINT AS as_src, sum(d)::BIGINT AS as_dst FROM (
+  SELECT src AS vid, 1 AS s, 0 AS d FROM score_edges
+  UNION ALL SELECT dst, 0, 1 FROM score_edges
+) e WHERE vid NOT IN (SELECT vid FROM vertex_names)
+GROUP BY vid
+"""

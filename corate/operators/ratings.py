@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corate.functions.scores import score_value
+from corate.functions.scores import score_sql, score_value
+from corate.sources.messages import RATING_LOG_SQL
 
 RAISE = "raise"
 DROP = "drop"
@@ -94,3 +95,27 @@ def item_rater_counts(ratings: DataFrame) -> DataFrame:
     similarity work, so this is the table to watch for pair growth.
     """
     return ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("raters"))
+
+
+# Reference SQL (DuckDB) over the table rating_messages.
+SCORE_TO_INT_SQL = f"""
+SELECT user_id, item_id, seq, score_text, {score_sql('score_text')} AS score
+FROM ({RATING_LOG_SQL}) log
+"""
+
+LATEST_RATINGS_SQL = f"""
+SELECT user_id, item_id, score FROM (
+  SELECT user_id, item_id, {score_sql('arg_max(score_text, seq)')} AS score
+  FROM ({RATING_LOG_SQL}) log GROUP BY user_id, item_id
+) WHERE score IS NOT NULL
+"""
+
+USER_ACTIVITY_SQL = f"SELECT user_id, count(*)::BIGINT AS activity FROM ({LATEST_RATINGS_SQL}) r GROUP BY user_id"
+
+ITEM_RATER_COUNTS_SQL = f"SELECT item_id, count(*)::BIGINT AS raters FROM ({LATEST_RATINGS_SQL}) r GROUP BY item_id"
+
+DISTINCT_ITEMS_SQL = f"SELECT DISTINCT item_id FROM ({LATEST_RATINGS_SQL}) r"
+
+
+def user_ratings_sql(user_id: str) -> str:
+    return f"SELECT item_id, score FROM ({LATEST_RATINGS_SQL}) r WHERE user_id = '{user_id}'"

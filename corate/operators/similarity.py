@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.functions.similarity import MAX_RATING, TOP_K, neighbors_json, ordered_neighbors, rating_agreement
+from corate.operators.ratings import LATEST_RATINGS_SQL
 
 # Ratings per (user, block) above which a user is split over several blocks.
 DEFAULT_SPLIT_RATINGS = 50_000
@@ -258,3 +259,81 @@ def neighbors_json_lists(ratings: DataFrame, top: DataFrame) -> DataFrame:
     """``user_id, neighbors``: each rated user's ordered list as compact JSON, ``[]`` when empty."""
     nested = neighbors_nested(ratings, top)
     return nested.select("user_id", neighbors_json("neighbors").alias("neighbors"))
+
+
+# Reference SQL (DuckDB) over the table rating_messages.
+_PAIRS_SQL = f"""
+SELECT a.user_id, b.user_id AS neighbor_id,
+       CAST(sum({MAX_RATING} - abs(a.score - b.score)) AS BIGINT) AS relevance
+FROM ({LATEST_RATINGS_SQL}) a JOIN ({LATEST_RATINGS_SQL}) b
+  ON a.item_id = b.item_id AND a.user_id <> b.user_id
+GROUP BY a.user_id, b.user_id
+"""
+
+ALL_PAIRS_RELEVANCE_SQL = _PAIRS_SQL
+
+SIMILAR_USERS_ALL_SQL = f"""
+SELECT user_id, neighbor_id, relevance, rank FROM (
+  SELECT user_id, neighbor_id, relevance,
+         CAST(row_number() OVER (PARTITION BY user_id ORDER BY relevance DESC, neighbor_id) AS INT) AS rank
+  FROM ({_PAIRS_SQL}) p
+) WHERE rank <= {TOP_K}
+"""
+
+NEIGHBORS_JSON_SQL = f"""
+SELECT u.user_id,
+       coalesce(to_json(list({{'id': t.neighbor_id, 'relevance': t.relevance}} ORDER BY t.rank)
+                        FILTER (WHERE t.neighbor_id IS NOT NULL))::VARCHAR, '[]') AS neighbors
+FROM (SELECT DISTINCT user_id FROM ({LATEST_RATINGS_SQL}) r) u
+LEFT JOIN ({SIMILAR_USERS_ALL_SQL}) t ON u.user_id = t.user_id
+GROUP BY u.user_id
+"""
+
+SIMILAR_USERS_FOR_KEYS_SQL = f"""
+SELECT * FROM ({SIMILAR_USERS_ALL_SQL}) s
+WHERE user_id IN (SELECT row_key FROM lookup_keys WHERE row_key IS NOT NULL)
+"""
+
+
+def _target_pairs_sql(target: str) -> str:
+    return f"""
+SELECT r.user_id, r.item_id, r.score, t.score AS target_score
+FROM ({LATEST_RATINGS_SQL}) r JOIN ({LATEST_RATINGS_SQL}) t
+  ON r.item_id = t.item_id AND t.user_id = '{target}'
+"""
+
+
+def corated_subgraph_sql(target: str) -> str:
+    return f"SELECT user_id, item_id, score FROM ({_target_pairs_sql(target)}) p"
+
+
+def corating_pairs_sql(target: str) -> str:
+    return _target_pairs_sql(target)
+
+
+def rating_agreement_sql(target: str) -> str:
+    return f"""
+SELECT user_id, item_id, CAST({MAX_RATING} - abs(score - target_score) AS INT) AS agreement
+FROM ({_target_pairs_sql(target)}) p WHERE user_id <> '{target}'
+"""
+
+
+def user_relevance_sql(target: str) -> str:
+    return f"""
+SELECT user_id, CAST(sum({MAX_RATING} - abs(score - target_score)) AS BIGINT) AS relevance
+FROM ({_target_pairs_sql(target)}) p GROUP BY user_id
+"""
+
+
+def ranked_users_sql(target: str) -> str:
+    return f"""
+SELECT user_id, relevance,
+       CAST(row_number() OVER (ORDER BY relevance DESC, user_id) AS INT) AS rank
+FROM ({user_relevance_sql(target)}) r
+"""
+
+
+def similar_users_sql(target: str) -> str:
+    return f"""
+SELECT neighbor_id, relevance, rank FROM ({SIMILAR_USERS_ALL_SQL}) s WHERE user_id = '{target}'
+"""

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corate.sources.messages import RATING_LOG_SQL
+
 # Table, family and qualifier names of the store and its result tables.
 SCORE_TABLE = "userCartoon"
 ACTIVITY_TABLE = "userActive"
@@ -166,3 +168,30 @@ def drop_table(spark: SparkSession, name: str) -> None:
     Tables are external, so their files stay where they are.
     """
     spark.sql(f"DROP TABLE {name}")
+
+
+# Reference SQL (DuckDB) over the tables score_cells, lookup_keys and rating_messages.
+CURRENT_CELLS_SQL = """
+SELECT row_key, family, qualifier, arg_max(value, seq) AS value, max(seq) AS seq
+FROM score_cells GROUP BY row_key, family, qualifier
+"""
+
+RATINGS_COMPACTION_SQL = CURRENT_CELLS_SQL
+
+CELL_FAMILY_SCAN_SQL = f"""
+SELECT row_key, list({{'qualifier': qualifier, 'value': value}} ORDER BY qualifier) AS cells
+FROM ({CURRENT_CELLS_SQL}) c WHERE family = '{SCORE_FAMILY}' GROUP BY row_key
+"""
+
+CELL_LOOKUP_SQL = f"""
+SELECT k.lookup_id,
+       CASE WHEN k.table_name = '{SCORE_TABLE}' THEN coalesce(c.value, '') ELSE '' END AS value
+FROM lookup_keys k LEFT JOIN ({CURRENT_CELLS_SQL}) c
+  ON k.row_key = c.row_key AND k.family = c.family AND k.qualifier = c.qualifier
+"""
+
+CELL_UPSERT_SQL = f"""
+SELECT user_id AS row_key, '{SCORE_FAMILY}' AS family, item_id AS qualifier,
+       arg_max(score_text, seq) AS value, max(seq) AS seq
+FROM ({RATING_LOG_SQL}) log GROUP BY user_id, item_id
+"""

@@ -70,3 +70,31 @@ def rating_log(messages: DataFrame, on_invalid: str = "raise") -> DataFrame:
     else:
         raise ValueError(f"on_invalid must be 'raise' or 'drop', not {on_invalid!r}")
     return decoded.select("user_id", "item_id", "score_text", "seq")
+
+
+# Reference SQL (DuckDB) for the rating log over the table rating_messages.
+RATING_LOG_SQL = """
+SELECT json_extract_string(value, '$.id') AS user_id,
+       json_extract_string(value, '$.cid') AS item_id,
+       json_extract_string(value, '$.score') AS score_text,
+       seq
+FROM rating_messages
+WHERE coalesce(try(json_valid(value)), false)
+  AND json_type(value) = 'OBJECT'
+  AND json_extract_string(value, '$.id') IS NOT NULL
+  AND json_extract_string(value, '$.cid') IS NOT NULL
+  AND json_extract_string(value, '$.score') IS NOT NULL
+"""
+
+# Reference SQL (DuckDB) for the invalid messages and their reasons.
+QUARANTINE_SQL = """
+SELECT DISTINCT seq, value,
+       CASE WHEN coalesce(try(json_valid(value)), false) AND json_type(value) = 'OBJECT'
+            THEN 'missing_field' ELSE 'malformed' END AS reason
+FROM rating_messages
+WHERE NOT (coalesce(try(json_valid(value)), false)
+  AND json_type(value) = 'OBJECT'
+  AND json_extract_string(value, '$.id') IS NOT NULL
+  AND json_extract_string(value, '$.cid') IS NOT NULL
+  AND json_extract_string(value, '$.score') IS NOT NULL)
+"""
