@@ -73,28 +73,24 @@ def rating_log(messages: DataFrame, on_invalid: str = "raise") -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the rating log over the table rating_messages.
-RATING_LOG_SQL = """
+_IS_OBJECT_SQL = "coalesce(try(json_valid(value)), false) AND coalesce(try(json_type(value)), '') = 'OBJECT'"
+_COMPLETE_SQL = " AND ".join(
+    f"try(json_extract_string(value, '$.{field}')) IS NOT NULL" for field in ("id", "cid", "score")
+)
+
+RATING_LOG_SQL = f"""
 SELECT json_extract_string(value, '$.id') AS user_id,
        json_extract_string(value, '$.cid') AS item_id,
        json_extract_string(value, '$.score') AS score_text,
        seq
-FROM rating_messages
-WHERE coalesce(try(json_valid(value)), false)
-  AND json_type(value) = 'OBJECT'
-  AND json_extract_string(value, '$.id') IS NOT NULL
-  AND json_extract_string(value, '$.cid') IS NOT NULL
-  AND json_extract_string(value, '$.score') IS NOT NULL
+FROM (SELECT value, seq FROM rating_messages WHERE {_IS_OBJECT_SQL}) m
+WHERE {_COMPLETE_SQL}
 """
 
 # Reference SQL (DuckDB) for the invalid messages and their reasons.
-QUARANTINE_SQL = """
+QUARANTINE_SQL = f"""
 SELECT DISTINCT seq, value,
-       CASE WHEN coalesce(try(json_valid(value)), false) AND json_type(value) = 'OBJECT'
-            THEN 'missing_field' ELSE 'malformed' END AS reason
+       CASE WHEN {_IS_OBJECT_SQL} THEN 'missing_field' ELSE 'malformed' END AS reason
 FROM rating_messages
-WHERE NOT (coalesce(try(json_valid(value)), false)
-  AND json_type(value) = 'OBJECT'
-  AND json_extract_string(value, '$.id') IS NOT NULL
-  AND json_extract_string(value, '$.cid') IS NOT NULL
-  AND json_extract_string(value, '$.score') IS NOT NULL)
+WHERE NOT ({_IS_OBJECT_SQL} AND {_COMPLETE_SQL})
 """
