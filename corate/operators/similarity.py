@@ -23,11 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.functions.similarity import MAX_RATING, TOP_K, neighbors_json, ordered_neighbors, rating_agreement
+from corate.operators.graph import dense_ids
 from corate.operators.ratings import LATEST_RATINGS_SQL
 
 # Ratings per (user, block) above which a user is split over several blocks.
 DEFAULT_SPLIT_RATINGS = 50_000
 
+_TOP_COLUMNS = ["user_id", "neighbor_id", "relevance", "rank"]
+
 
 def corated_subgraph(ratings: DataFrame, target: str) -> DataFrame:
     """The ratings of the items ``target`` rates, the target's own included."""
@@ -106,30 +109,53 @@ def block_keys(spark, blocks: int) -> list[int]:
     return [keys[p] for p in range(blocks)]
 
 
-def _blocked(ratings: DataFrame, blocks: int, split_ratings: int) -> DataFrame:
-    """Ratings with the ``block`` of their user and whether the user is ``split``.
+def _encoded(ratings: DataFrame, blocks: int, split_ratings: int) -> tuple[DataFrame, DataFrame]:
+    """``(encoded ratings, users)`` for the pair work.
+
+    Users and items are numbered densely in byte order of their ids
+    (:func:`corate.operators.graph.dense_ids`), so the pair join, the sums
+    and the ranking run on bigints, and ordering by number equals ordering
+    by id text.  ``users`` maps ``vid`` back to ``user_id``.
 
-    A user with more than ``split_ratings`` ratings is salted: its items are
-    spread over ``ceil(activity / split_ratings)`` blocks.  Only such heavy
-    users are joined back, so the joined side is at most
-    ``ratings / split_ratings`` rows and adaptive execution can broadcast it.
+    Each encoded rating carries the ``block`` of its user and whether the
+    user is ``split``: a user with more than ``split_ratings`` ratings is
+    salted, its items spread over ``ceil(activity / split_ratings)`` blocks.
     ``block`` holds the block's partition key (see :func:`block_keys`).
     """
     keys = F.array(*[F.lit(k) for k in block_keys(ratings.sparkSession, blocks)])
     activity = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("_activity"))
-    heavy = activity.where(F.col("_activity") > F.lit(split_ratings)).select(
-        "user_id", F.ceil(F.col("_activity") / F.lit(split_ratings)).cast("int").alias("_salts")
-    )
-    joined = ratings.join(heavy, "user_id", "left")
-    salt = F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64("item_id"), F.col("_salts"))).otherwise(F.lit(0))
-    index = F.pmod(F.xxhash64("user_id", salt), F.lit(blocks)).cast("int")
-    return joined.select(
+    users = dense_ids(activity, "user_id").join(activity, "user_id").select(
         "user_id",
-        "item_id",
+        "vid",
+        F.when(F.col("_activity") > F.lit(split_ratings), F.ceil(F.col("_activity") / F.lit(split_ratings)))
+        .cast("int")
+        .alias("_salts"),
+    )
+    items = dense_ids(ratings, "item_id").withColumnRenamed("vid", "_item")
+    joined = ratings.join(users, "user_id").join(items, "item_id")
+    salt = F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64("_item"), F.col("_salts"))).otherwise(F.lit(0))
+    index = F.pmod(F.xxhash64("vid", salt), F.lit(blocks)).cast("int")
+    encoded = joined.select(
+        F.col("vid").alias("user_id"),
+        F.col("_item").alias("item_id"),
         "score",
         F.element_at(keys, index + 1).alias("block"),
         F.col("_salts").isNotNull().alias("split"),
     )
+    return encoded, users.select("vid", "user_id")
+
+
+def _decoded(top: DataFrame, users: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace the user numbers of ``top`` by their ids (a join of result rows only)."""
+    names = users.select(F.col("vid").alias("_u"), F.col("user_id").alias("_uname"))
+    others = users.select(F.col("vid").alias("_v"), F.col("user_id").alias("_vname"))
+    renamed = top.withColumnRenamed("user_id", "_u").withColumnRenamed("neighbor_id", "_v")
+    out = renamed.join(names, "_u").join(others, "_v")
+    return out.select(
+        F.col("_uname").alias("user_id"),
+        F.col("_vname").alias("neighbor_id"),
+        *[c for c in cols if c not in ("user_id", "neighbor_id")],
+    )
 
 
 def _block_pairs(local: DataFrame, everyone: DataFrame, blocks: int, max_rating: int) -> DataFrame:
@@ -176,7 +202,7 @@ def _top_k(partial: DataFrame, k: int) -> DataFrame:
         .agg(F.sum("relevance").alias("relevance"))
     )
     across = merged.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
-    cols = ["user_id", "neighbor_id", "relevance", "rank"]
+    cols = _TOP_COLUMNS
     return (
         in_block.where(F.col("rank") <= k)
         .select(*cols)
@@ -196,15 +222,15 @@ def all_pairs_relevance(
     sums are merged through a shuffle.
     """
     blocks = blocks or _default_blocks(ratings)
-    blocked = _blocked(ratings, blocks, split_ratings)
-    partial = _block_pairs(blocked, blocked, blocks, max_rating)
+    encoded, users = _encoded(ratings, blocks, split_ratings)
+    partial = _block_pairs(encoded, encoded, blocks, max_rating)
     whole = partial.where(~F.col("split")).select("user_id", "neighbor_id", "relevance")
     merged = (
         partial.where(F.col("split"))
         .groupBy("user_id", "neighbor_id")
         .agg(F.sum("relevance").alias("relevance"))
     )
-    return whole.unionByName(merged)
+    return _decoded(whole.unionByName(merged), users, ["user_id", "neighbor_id", "relevance"])
 
 
 def similar_users_all(
@@ -221,8 +247,9 @@ def similar_users_all(
     anyone get no rows.
     """
     blocks = blocks or _default_blocks(ratings)
-    blocked = _blocked(ratings, blocks, split_ratings)
-    return _top_k(_block_pairs(blocked, blocked, blocks, max_rating), k)
+    encoded, users = _encoded(ratings, blocks, split_ratings)
+    top = _top_k(_block_pairs(encoded, encoded, blocks, max_rating), k)
+    return _decoded(top, users, _TOP_COLUMNS)
 
 
 def similar_users_for_keys(
@@ -241,10 +268,11 @@ def similar_users_for_keys(
     all ratings.
     """
     blocks = blocks or _default_blocks(ratings)
-    wanted = targets.select("user_id").dropna().distinct()
-    blocked = _blocked(ratings, blocks, split_ratings)
-    local = blocked.join(wanted, "user_id", "left_semi")
-    return _top_k(_block_pairs(local, blocked, blocks, max_rating), k)
+    encoded, users = _encoded(ratings, blocks, split_ratings)
+    wanted = users.join(targets.select("user_id").dropna().distinct(), "user_id", "left_semi")
+    local = encoded.join(wanted.select(F.col("vid").alias("user_id")), "user_id", "left_semi")
+    top = _top_k(_block_pairs(local, encoded, blocks, max_rating), k)
+    return _decoded(top, users, _TOP_COLUMNS)
 
 
 def neighbors_nested(ratings: DataFrame, top: DataFrame) -> DataFrame:
