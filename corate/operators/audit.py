@@ -24,3 +24,10 @@ def replayed_messages(messages: DataFrame) -> DataFrame:
     return repeated.join(variants, "seq").select(
         "seq", "copies", (F.col("_variants") == 1).alias("identical")
     )
+
+
+# Reference SQL (DuckDB) over the table rating_messages.
+REPLAYED_MESSAGES_SQL = """
+SELECT seq, count(*)::BIGINT AS copies, count(DISTINCT {'value': value, 'produced_at': produced_at}) = 1 AS identical
+FROM rating_messages GROUP BY seq HAVING count(*) > 1
+"""

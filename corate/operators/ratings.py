@@ -119,3 +119,8 @@ DISTINCT_ITEMS_SQL = f"SELECT DISTINCT item_id FROM ({LATEST_RATINGS_SQL}) r"
 
 def user_ratings_sql(user_id: str) -> str:
     return f"SELECT item_id, score FROM ({LATEST_RATINGS_SQL}) r WHERE user_id = '{user_id}'"
+
+RATINGS_BY_USER_SQL = f"""
+SELECT user_id, list({{'item_id': item_id, 'score': score}} ORDER BY item_id) AS ratings
+FROM ({LATEST_RATINGS_SQL}) r GROUP BY user_id
+"""

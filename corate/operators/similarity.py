@@ -365,3 +365,12 @@ def similar_users_sql(target: str) -> str:
     return f"""
 SELECT neighbor_id, relevance, rank FROM ({SIMILAR_USERS_ALL_SQL}) s WHERE user_id = '{target}'
 """
+
+NEIGHBORS_NESTED_SQL = f"""
+SELECT u.user_id,
+       coalesce(list({{'id': t.neighbor_id, 'relevance': t.relevance}} ORDER BY t.rank)
+                FILTER (WHERE t.neighbor_id IS NOT NULL), []) AS neighbors
+FROM (SELECT DISTINCT user_id FROM ({LATEST_RATINGS_SQL}) r) u
+LEFT JOIN ({SIMILAR_USERS_ALL_SQL}) t ON u.user_id = t.user_id
+GROUP BY u.user_id
+"""

@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same, data_dir
 from corate import jobs
-from corate.operators import graph, ratings, similarity
+from corate.operators import audit, graph, ratings, similarity
 from corate.plans import analyse
 from corate.sources import cells, messages, sinks
 
@@ -18,6 +18,9 @@ CASES = {
     "latest_ratings": ratings.LATEST_RATINGS_SQL,
     "user_ratings": ratings.user_ratings_sql(T),
     "user_activity": ratings.USER_ACTIVITY_SQL,
+    "ratings_by_user": ratings.RATINGS_BY_USER_SQL,
+    "replayed_messages": audit.REPLAYED_MESSAGES_SQL,
+    "neighbors_nested": similarity.NEIGHBORS_NESTED_SQL,
     "item_rater_counts": ratings.ITEM_RATER_COUNTS_SQL,
     "corating_pairs": similarity.corating_pairs_sql(T),
     "rating_agreement": similarity.rating_agreement_sql(T),
