@@ -16,7 +16,7 @@ from corate.functions.similarity import MAX_RATING, TOP_K
 from corate.operators import approx, audit, components, graph, ratings, similarity
 from corate.operators.ratings import DROP
 from corate.plans import analyse as analyse_plan
-from corate.session import fresh_dir
+from corate.session import checkpointed, fresh_dir
 from corate.sources import cells as cellstore
 from corate.sources import sinks
 from corate.sources.messages import read_messages, rating_log, split_rating_log
@@ -43,6 +43,11 @@ def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.latest_ratings(_log(spark, tables_dir), on_invalid=DROP)
 
 
+def _ratings_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current ratings, checkpointed, for jobs that read them in several plans."""
+    return checkpointed(_ratings(spark, tables_dir))
+
+
 # Messages and ratings.
 
 
@@ -128,12 +133,12 @@ def all_pairs_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def neighbors_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _ratings(spark, tables_dir)
+    r = _ratings_once(spark, tables_dir)
     return similarity.neighbors_nested(r, similarity.similar_users_all(r, TOP_K))
 
 
 def neighbors_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _ratings(spark, tables_dir)
+    r = _ratings_once(spark, tables_dir)
     return similarity.neighbors_json_lists(r, similarity.similar_users_all(r, TOP_K))
 
 
@@ -162,7 +167,7 @@ def user_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _numbered(spark: SparkSession, tables_dir: str):
-    r = _ratings(spark, tables_dir)
+    r = _ratings_once(spark, tables_dir)
     users = graph.user_vertex_ids(r)
     items = graph.item_vertex_ids(r, users.count())
     return r, users, items
@@ -268,7 +273,7 @@ def activity_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _write_neighbors(spark: SparkSession, tables_dir: str) -> str:
     path = f"{fresh_dir(spark, 'results')}/relativeUsers"
-    r = _ratings(spark, tables_dir)
+    r = _ratings_once(spark, tables_dir)
     lists = similarity.neighbors_json_lists(r, similarity.similar_users_all(r, TOP_K))
     sinks.overwrite_result_table(sinks.neighbor_cells(lists), path)
     return path

@@ -25,12 +25,16 @@ from pyspark.sql import functions as F
 from corate.functions.similarity import MAX_RATING, TOP_K, neighbors_json, ordered_neighbors, rating_agreement
 from corate.operators.graph import dense_ids
 from corate.operators.ratings import LATEST_RATINGS_SQL
+from corate.session import checkpointed
 
 # Ratings per (user, block) above which a user is split over several blocks.
 DEFAULT_SPLIT_RATINGS = 50_000
 
 _TOP_COLUMNS = ["user_id", "neighbor_id", "relevance", "rank"]
 
+# Bits of a packed (user, neighbor) key given to the neighbor number.
+_PAIR_BITS = 31
+
 
 def corated_subgraph(ratings: DataFrame, target: str) -> DataFrame:
     """The ratings of the items ``target`` rates, the target's own included."""
@@ -109,22 +113,28 @@ def block_keys(spark, blocks: int) -> list[int]:
     return [keys[p] for p in range(blocks)]
 
 
-def _encoded(ratings: DataFrame, blocks: int, split_ratings: int) -> tuple[DataFrame, DataFrame]:
-    """``(encoded ratings, users)`` for the pair work.
+def _encoded(ratings: DataFrame, blocks: int, split_ratings: int) -> tuple[DataFrame, DataFrame, bool]:
+    """``(encoded ratings, users, packed)`` for the pair work.
 
     Users and items are numbered densely in byte order of their ids
     (:func:`corate.operators.graph.dense_ids`), so the pair join, the sums
     and the ranking run on bigints, and ordering by number equals ordering
     by id text.  ``users`` maps ``vid`` back to ``user_id``.
 
+    The ratings are checkpointed first, which also cuts their lineage.
     Each encoded rating carries the ``block`` of its user and whether the
     user is ``split``: a user with more than ``split_ratings`` ratings is
     salted, its items spread over ``ceil(activity / split_ratings)`` blocks.
     ``block`` holds the block's partition key (see :func:`block_keys`).
     """
     keys = F.array(*[F.lit(k) for k in block_keys(ratings.sparkSession, blocks)])
+    # The numbering runs separate jobs; materialise the ratings once for them
+    # and for the pair plan, instead of resolving them again each time.
+    ratings = checkpointed(ratings.select("user_id", "item_id", "score"))
     activity = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("_activity"))
-    users = dense_ids(activity, "user_id").join(activity, "user_id").select(
+    numbers = dense_ids(activity, "user_id")
+    packed = _fits_pair_key(numbers)
+    users = numbers.join(activity, "user_id").select(
         "user_id",
         "vid",
         F.when(F.col("_activity") > F.lit(split_ratings), F.ceil(F.col("_activity") / F.lit(split_ratings)))
@@ -142,7 +152,13 @@ def _encoded(ratings: DataFrame, blocks: int, split_ratings: int) -> tuple[DataF
         F.element_at(keys, index + 1).alias("block"),
         F.col("_salts").isNotNull().alias("split"),
     )
-    return encoded, users.select("vid", "user_id")
+    return encoded, users.select("vid", "user_id"), packed
+
+
+def _fits_pair_key(numbers: DataFrame) -> bool:
+    """True when every user number fits the neighbor part of a packed pair key."""
+    top = numbers.agg(F.max("vid")).collect()[0][0]
+    return top is None or top < (1 << _PAIR_BITS)
 
 
 def _decoded(top: DataFrame, users: DataFrame, cols: list[str]) -> DataFrame:
@@ -158,14 +174,15 @@ def _decoded(top: DataFrame, users: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
-def _block_pairs(local: DataFrame, everyone: DataFrame, blocks: int, max_rating: int) -> DataFrame:
+def _block_pairs(local: DataFrame, everyone: DataFrame, blocks: int, max_rating: int, packed: bool) -> DataFrame:
     """Partial relevance ``block, split, user_id, neighbor_id, relevance`` for the users of ``local``.
 
     ``local`` holds the ratings whose users get neighbors; ``everyone`` all
     ratings.  Each rater of an item is copied once to every block of
     ``local`` that rates the item, so the pairs are made, and summed, inside
     the blocks and are never shuffled.  The output is hash-partitioned by
-    ``block``.
+    ``block``.  With ``packed`` (user numbers below 2**31) the pair is summed
+    under one bigint key, which hashes faster than two.
     """
     local = local.repartition(blocks, "block")
     item_blocks = local.select("item_id", "block").distinct()
@@ -174,8 +191,17 @@ def _block_pairs(local: DataFrame, everyone: DataFrame, blocks: int, max_rating:
     )
     copies = item_blocks.join(raters, "item_id").repartition(blocks, "block")
     pairs = local.join(copies, ["block", "item_id"]).where(F.col("user_id") != F.col("neighbor_id"))
-    return pairs.groupBy("block", "split", "user_id", "neighbor_id").agg(
-        F.sum(rating_agreement("score", "neighbor_score", max_rating).cast("bigint")).alias("relevance")
+    agreement = F.sum(rating_agreement("score", "neighbor_score", max_rating).cast("bigint")).alias("relevance")
+    if not packed:
+        return pairs.groupBy("block", "split", "user_id", "neighbor_id").agg(agreement)
+    key = (F.shiftleft("user_id", _PAIR_BITS) + F.col("neighbor_id")).alias("_pair")
+    summed = pairs.groupBy("block", "split", key).agg(agreement)
+    return summed.select(
+        "block",
+        "split",
+        F.shiftright("_pair", _PAIR_BITS).alias("user_id"),
+        F.col("_pair").bitwiseAND(F.lit((1 << _PAIR_BITS) - 1)).alias("neighbor_id"),
+        "relevance",
     )
 
 
@@ -194,7 +220,9 @@ def _top_k(partial: DataFrame, k: int) -> DataFrame:
     order = _rank_order("relevance", "neighbor_id")
     whole = partial.where(~F.col("split"))
     in_block = whole.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("block", "user_id").orderBy(*order))
+        # User first: the sort's prefix is then the user number, not the
+        # block, which is the same for the whole partition.
+        "rank", F.row_number().over(Window.partitionBy("user_id", "block").orderBy(*order))
     )
     merged = (
         partial.where(F.col("split"))
@@ -222,8 +250,8 @@ def all_pairs_relevance(
     sums are merged through a shuffle.
     """
     blocks = blocks or _default_blocks(ratings)
-    encoded, users = _encoded(ratings, blocks, split_ratings)
-    partial = _block_pairs(encoded, encoded, blocks, max_rating)
+    encoded, users, packed = _encoded(ratings, blocks, split_ratings)
+    partial = _block_pairs(encoded, encoded, blocks, max_rating, packed)
     whole = partial.where(~F.col("split")).select("user_id", "neighbor_id", "relevance")
     merged = (
         partial.where(F.col("split"))
@@ -247,8 +275,8 @@ def similar_users_all(
     anyone get no rows.
     """
     blocks = blocks or _default_blocks(ratings)
-    encoded, users = _encoded(ratings, blocks, split_ratings)
-    top = _top_k(_block_pairs(encoded, encoded, blocks, max_rating), k)
+    encoded, users, packed = _encoded(ratings, blocks, split_ratings)
+    top = _top_k(_block_pairs(encoded, encoded, blocks, max_rating, packed), k)
     return _decoded(top, users, _TOP_COLUMNS)
 
 
@@ -268,10 +296,10 @@ def similar_users_for_keys(
     all ratings.
     """
     blocks = blocks or _default_blocks(ratings)
-    encoded, users = _encoded(ratings, blocks, split_ratings)
+    encoded, users, packed = _encoded(ratings, blocks, split_ratings)
     wanted = users.join(targets.select("user_id").dropna().distinct(), "user_id", "left_semi")
     local = encoded.join(wanted.select(F.col("vid").alias("user_id")), "user_id", "left_semi")
-    top = _top_k(_block_pairs(local, encoded, blocks, max_rating), k)
+    top = _top_k(_block_pairs(local, encoded, blocks, max_rating, packed), k)
     return _decoded(top, users, _TOP_COLUMNS)
 
 

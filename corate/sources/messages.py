@@ -15,8 +15,18 @@ from corate.functions.messages import decoded_fields, message_parts
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """The message log stored as Parquet at ``path``: ``value`` and ``seq``."""
-    return spark.read.parquet(path).select("value", "seq")
+    """The message log stored as Parquet at ``path``: ``value`` and ``seq``.
+
+    Decoding JSON is the costly step per message.  A log stored in fewer
+    splits than the cluster has cores (one small file, one row group) is
+    spread round-robin first so every core decodes; a large log already
+    scans in many splits and is left as it is.
+    """
+    messages = spark.read.parquet(path).select("value", "seq")
+    cores = spark.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        messages = messages.repartition(cores)
+    return messages
 
 
 def decoded_messages(messages: DataFrame) -> DataFrame:
