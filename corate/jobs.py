@@ -307,3 +307,30 @@ def analyse_command(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = analyse_plan.ResultTables.under(fresh_dir(spark, "analyse"))
     return analyse_plan.analyse(_score_cells(spark, tables_dir), tables, on_invalid=DROP)
 
+
+
+def table_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create a store table from the score cells, name it in the catalog, read it, then drop the name.
+
+    One row per step: ``step, exists, current_cells``.  Creating an existing
+    table does nothing; dropping removes only the catalog entry, so the
+    files stay readable by path.
+    """
+    store = cellstore.CellTable(spark, fresh_dir(spark, "lifecycle"))
+    name = f"cells_{abs(hash(store.path)) % (1 << 40):x}"
+    store.create()
+    store.append(_score_cells(spark, tables_dir))
+    store.create()
+    store.register(name)
+    steps = [("created", cellstore.table_exists(spark, name), spark.table(name).groupBy(*cellstore.CELL_KEY).count().count())]
+    cellstore.drop_table(spark, name)
+    steps.append(("dropped", cellstore.table_exists(spark, name), store.current().count()))
+    return spark.createDataFrame(steps, "step string, exists boolean, current_cells bigint")
+
+
+# Reference SQL (DuckDB) over the table score_cells.
+TABLE_LIFECYCLE_SQL = """
+SELECT step, exists, (SELECT count(*) FROM (SELECT DISTINCT row_key, family, qualifier FROM score_cells) c)::BIGINT
+       AS current_cells
+FROM (VALUES ('created', true), ('dropped', false)) s(step, exists)
+"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.operators.ratings import LATEST_RATINGS_SQL
 from corate.session import checkpointed
 
 
@@ -34,3 +35,17 @@ def user_components(ratings: DataFrame, max_rounds: int = 200) -> DataFrame:
         if changed == 0:
             return labels
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+
+# Reference SQL (DuckDB) over the table rating_messages: a recursive walk
+# from every user through shared items, keeping the smallest user reached.
+USER_COMPONENTS_SQL = f"""
+WITH RECURSIVE r AS (SELECT DISTINCT user_id, item_id FROM ({LATEST_RATINGS_SQL}) lr),
+walk(user_id, component) AS (
+  SELECT DISTINCT user_id, user_id FROM r
+  UNION
+  SELECT r2.user_id, w.component
+  FROM walk w JOIN r r1 ON w.user_id = r1.user_id JOIN r r2 ON r1.item_id = r2.item_id
+)
+SELECT user_id, min(component) AS component FROM walk GROUP BY user_id
+"""

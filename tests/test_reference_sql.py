@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same, data_dir
 from corate import jobs
-from corate.operators import audit, graph, ratings, similarity
+from corate.operators import audit, components, graph, ratings, similarity
 from corate.plans import analyse
 from corate.sources import cells, messages, sinks
 
@@ -43,6 +43,8 @@ CASES = {
     "neighbor_lookup": sinks.NEIGHBOR_LOOKUP_SQL,
     "activity_lookup": sinks.ACTIVITY_LOOKUP_SQL,
     "stored_neighbors_flat": sinks.STORED_NEIGHBORS_FLAT_SQL,
+    "table_lifecycle": jobs.TABLE_LIFECYCLE_SQL,
+    "user_components": components.USER_COMPONENTS_SQL,
 }
 
 
