@@ -24,23 +24,23 @@ DEFAULT_VERTEX_NAME = "defaultUser"
 _ROW_BITS = 33
 
 
-def dense_ids(keys: DataFrame, col: str, start: int = 0, parts: int | None = None) -> DataFrame:
-    """Number the distinct values of ``col`` densely from ``start`` in byte order.
-
-    No global window: the distinct keys are range-partitioned and sorted
-    within partitions, each row takes its position inside its partition, and
-    the partition sizes (one number per partition) give the offsets.  The
-    range-partitioned keys are checkpointed first, because range bounds come
-    from a sample and must not change between the count and the numbering.
+def ordered_positions(rows: DataFrame, order: list, start: int = 0, parts: int | None = None) -> DataFrame:
+    """``rows`` with ``_pos``: their 0-based position in ``order``, plus ``start``.
+
+    No global window: the rows are range-partitioned on the order and
+    sorted within partitions, each row takes its position inside its
+    partition, and the partition sizes (one number per partition) give the
+    offsets.  The range-partitioned rows are checkpointed first, because
+    range bounds come from a sample and must not change between the count
+    and the numbering.  ``order`` must be a total order on ``rows``.
     """
-    spark = keys.sparkSession
+    spark = rows.sparkSession
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = rows.columns
     ranged = (
-        keys.select(col)
-        .distinct()
-        .repartitionByRange(parts, col)
-        .sortWithinPartitions(col)
-        .select(col, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
+        rows.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
+        .select(*cols, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
     )
     ranged = checkpointed(ranged)
     sizes = dict((r["_part"], r["n"]) for r in ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
@@ -50,10 +50,16 @@ def dense_ids(keys: DataFrame, col: str, start: int = 0, parts: int | None = Non
         offsets.append(total)
         total += sizes.get(p, 0)
     if not offsets:
-        return ranged.select(col, F.lit(None).cast("bigint").alias("vid")).limit(0)
+        return ranged.select(*cols, F.lit(None).cast("bigint").alias("_pos")).limit(0)
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_part") + 1)
     within = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), _ROW_BITS)
-    return ranged.select(col, (offset + within).alias("vid"))
+    return ranged.select(*cols, (offset + within).alias("_pos"))
+
+
+def dense_ids(keys: DataFrame, col: str, start: int = 0, parts: int | None = None) -> DataFrame:
+    """``col, vid``: the distinct values of ``col`` numbered densely from ``start`` in byte order."""
+    numbered = ordered_positions(keys.select(col).distinct(), [F.col(col)], start, parts)
+    return numbered.withColumnRenamed("_pos", "vid")
 
 
 def user_vertex_ids(ratings: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.functions.similarity import MAX_RATING, TOP_K, neighbors_json, ordered_neighbors, rating_agreement
-from corate.operators.graph import dense_ids
+from corate.operators.graph import dense_ids, ordered_positions
 from corate.operators.ratings import LATEST_RATINGS_SQL
 from corate.session import checkpointed
 
@@ -73,24 +73,29 @@ def _rank_order(relevance: str, other: str) -> list[Column]:
 def ranked_users(ratings: DataFrame, target: str, max_rating: int = MAX_RATING) -> DataFrame:
     """The target's candidates, itself included, with ``rank`` by relevance desc then id.
 
-    A single target has at most one row per user, so one window over the
-    (already aggregated) candidates is bounded by the number of users.
+    The ranking is distributed: candidates are range-partitioned on the
+    order and numbered with per-partition offsets, so no single task sorts
+    all of a popular target's candidates.
     """
-    rel = user_relevance(ratings, target, max_rating).withColumn("_t", F.lit(target))
-    w = Window.partitionBy("_t").orderBy(*_rank_order("relevance", "user_id"))
-    return rel.select("user_id", "relevance", F.row_number().over(w).alias("rank"))
+    rel = user_relevance(ratings, target, max_rating)
+    ranked = ordered_positions(rel, _rank_order("relevance", "user_id"), start=1)
+    return ranked.select("user_id", "relevance", F.col("_pos").cast("int").alias("rank"))
 
 
 def similar_users(ratings: DataFrame, target: str, k: int = TOP_K, max_rating: int = MAX_RATING) -> DataFrame:
-    """``neighbor_id, relevance, rank``: the ``k`` other users most similar to ``target``."""
+    """``neighbor_id, relevance, rank``: the ``k`` other users most similar to ``target``.
+
+    The cut is a top-k (each partition keeps its best ``k``, then they are
+    merged); only those ``k`` rows are ranked.
+    """
     rel = (
         user_relevance(ratings, target, max_rating)
         .where(F.col("user_id") != F.lit(target))
-        .select(F.col("user_id").alias("neighbor_id"), "relevance", F.lit(target).alias("_t"))
+        .select(F.col("user_id").alias("neighbor_id"), "relevance")
     )
-    w = Window.partitionBy("_t").orderBy(*_rank_order("relevance", "neighbor_id"))
-    ranked = rel.select("neighbor_id", "relevance", F.row_number().over(w).alias("rank"))
-    return ranked.where(F.col("rank") <= k)
+    best = rel.orderBy(*_rank_order("relevance", "neighbor_id")).limit(k)
+    w = Window.orderBy(*_rank_order("relevance", "neighbor_id"))
+    return best.select("neighbor_id", "relevance", F.row_number().over(w).alias("rank"))
 
 
 def block_keys(spark, blocks: int) -> list[int]:
@@ -113,7 +118,7 @@ def block_keys(spark, blocks: int) -> list[int]:
     return [keys[p] for p in range(blocks)]
 
 
-def _encoded(ratings: DataFrame, blocks: int, split_ratings: int) -> tuple[DataFrame, DataFrame, bool]:
+def encode_for_pairs(ratings: DataFrame, blocks: int, split_ratings: int) -> tuple[DataFrame, DataFrame, bool]:
     """``(encoded ratings, users, packed)`` for the pair work.
 
     Users and items are numbered densely in byte order of their ids
@@ -161,7 +166,7 @@ def _fits_pair_key(numbers: DataFrame) -> bool:
     return top is None or top < (1 << _PAIR_BITS)
 
 
-def _decoded(top: DataFrame, users: DataFrame, cols: list[str]) -> DataFrame:
+def decode_users(top: DataFrame, users: DataFrame, cols: list[str]) -> DataFrame:
     """Replace the user numbers of ``top`` by their ids (a join of result rows only)."""
     names = users.select(F.col("vid").alias("_u"), F.col("user_id").alias("_uname"))
     others = users.select(F.col("vid").alias("_v"), F.col("user_id").alias("_vname"))
@@ -174,7 +179,14 @@ def _decoded(top: DataFrame, users: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
-def _block_pairs(local: DataFrame, everyone: DataFrame, blocks: int, max_rating: int, packed: bool) -> DataFrame:
+def block_pair_sums(
+    local: DataFrame,
+    everyone: DataFrame,
+    blocks: int,
+    max_rating: int,
+    packed: bool,
+    weight: str | None = None,
+) -> DataFrame:
     """Partial relevance ``block, split, user_id, neighbor_id, relevance`` for the users of ``local``.
 
     ``local`` holds the ratings whose users get neighbors; ``everyone`` all
@@ -182,16 +194,22 @@ def _block_pairs(local: DataFrame, everyone: DataFrame, blocks: int, max_rating:
     ``local`` that rates the item, so the pairs are made, and summed, inside
     the blocks and are never shuffled.  The output is hash-partitioned by
     ``block``.  With ``packed`` (user numbers below 2**31) the pair is summed
-    under one bigint key, which hashes faster than two.
+    under one bigint key, which hashes faster than two.  With ``weight`` (a
+    column of ``everyone``) each agreement counts that many times and the
+    sums are doubles.
     """
     local = local.repartition(blocks, "block")
     item_blocks = local.select("item_id", "block").distinct()
     raters = everyone.select(
-        "item_id", F.col("user_id").alias("neighbor_id"), F.col("score").alias("neighbor_score")
+        "item_id",
+        F.col("user_id").alias("neighbor_id"),
+        F.col("score").alias("neighbor_score"),
+        (F.col(weight) if weight else F.lit(1)).alias("_weight"),
     )
     copies = item_blocks.join(raters, "item_id").repartition(blocks, "block")
     pairs = local.join(copies, ["block", "item_id"]).where(F.col("user_id") != F.col("neighbor_id"))
-    agreement = F.sum(rating_agreement("score", "neighbor_score", max_rating).cast("bigint")).alias("relevance")
+    agreement = rating_agreement("score", "neighbor_score", max_rating)
+    agreement = F.sum(agreement * F.col("_weight") if weight else agreement.cast("bigint")).alias("relevance")
     if not packed:
         return pairs.groupBy("block", "split", "user_id", "neighbor_id").agg(agreement)
     key = (F.shiftleft("user_id", _PAIR_BITS) + F.col("neighbor_id")).alias("_pair")
@@ -210,7 +228,7 @@ def _default_blocks(ratings: DataFrame) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _top_k(partial: DataFrame, k: int) -> DataFrame:
+def top_k_from_blocks(partial: DataFrame, k: int) -> DataFrame:
     """Rank each user's candidates from block-partial sums and keep the first ``k``.
 
     Users that are not split have complete sums in one block: they are
@@ -250,15 +268,15 @@ def all_pairs_relevance(
     sums are merged through a shuffle.
     """
     blocks = blocks or _default_blocks(ratings)
-    encoded, users, packed = _encoded(ratings, blocks, split_ratings)
-    partial = _block_pairs(encoded, encoded, blocks, max_rating, packed)
+    encoded, users, packed = encode_for_pairs(ratings, blocks, split_ratings)
+    partial = block_pair_sums(encoded, encoded, blocks, max_rating, packed)
     whole = partial.where(~F.col("split")).select("user_id", "neighbor_id", "relevance")
     merged = (
         partial.where(F.col("split"))
         .groupBy("user_id", "neighbor_id")
         .agg(F.sum("relevance").alias("relevance"))
     )
-    return _decoded(whole.unionByName(merged), users, ["user_id", "neighbor_id", "relevance"])
+    return decode_users(whole.unionByName(merged), users, ["user_id", "neighbor_id", "relevance"])
 
 
 def similar_users_all(
@@ -275,9 +293,9 @@ def similar_users_all(
     anyone get no rows.
     """
     blocks = blocks or _default_blocks(ratings)
-    encoded, users, packed = _encoded(ratings, blocks, split_ratings)
-    top = _top_k(_block_pairs(encoded, encoded, blocks, max_rating, packed), k)
-    return _decoded(top, users, _TOP_COLUMNS)
+    encoded, users, packed = encode_for_pairs(ratings, blocks, split_ratings)
+    top = top_k_from_blocks(block_pair_sums(encoded, encoded, blocks, max_rating, packed), k)
+    return decode_users(top, users, _TOP_COLUMNS)
 
 
 def similar_users_for_keys(
@@ -296,11 +314,11 @@ def similar_users_for_keys(
     all ratings.
     """
     blocks = blocks or _default_blocks(ratings)
-    encoded, users, packed = _encoded(ratings, blocks, split_ratings)
+    encoded, users, packed = encode_for_pairs(ratings, blocks, split_ratings)
     wanted = users.join(targets.select("user_id").dropna().distinct(), "user_id", "left_semi")
     local = encoded.join(wanted.select(F.col("vid").alias("user_id")), "user_id", "left_semi")
-    top = _top_k(_block_pairs(local, encoded, blocks, max_rating, packed), k)
-    return _decoded(top, users, _TOP_COLUMNS)
+    top = top_k_from_blocks(block_pair_sums(local, encoded, blocks, max_rating, packed), k)
+    return decode_users(top, users, _TOP_COLUMNS)
 
 
 def neighbors_nested(ratings: DataFrame, top: DataFrame) -> DataFrame:

@@ -129,3 +129,22 @@ def test_block_keys_are_one_to_one(spark):
         df = spark.createDataFrame([(k,) for k in keys], "k int").repartition(n, "k")
         sizes = df.groupBy(F.spark_partition_id().alias("p")).count().collect()
         assert len(sizes) == n and all(r["count"] == 1 for r in sizes)
+
+
+def test_approx_equals_exact_without_sampling(small_ratings):
+    from corate.operators.approx import approx_similar_users_all
+
+    exact = _lists(S.similar_users_all(small_ratings))
+    approx = _lists(approx_similar_users_all(small_ratings, max_raters=1000))
+    assert {u: [(v, int(r)) for v, r in rows] for u, rows in approx.items()} == exact
+
+
+def test_approx_with_sampling_is_bounded(small_ratings):
+    from corate.operators.approx import approx_similar_users_all
+
+    rows = approx_similar_users_all(small_ratings, max_raters=1).collect()
+    per_user = {}
+    for r in rows:
+        per_user.setdefault(r.user_id, []).append(r["rank"])
+    assert all(sorted(ranks) == list(range(1, len(ranks) + 1)) and len(ranks) <= 5 for ranks in per_user.values())
+    assert all(r.user_id != r.neighbor_id for r in rows)
