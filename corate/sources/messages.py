@@ -22,10 +22,19 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     spread round-robin first so every core decodes; a large log already
     scans in many splits and is left as it is.
     """
-    messages = spark.read.parquet(path).select("value", "seq")
-    cores = spark.sparkContext.defaultParallelism
+    return spread(spark.read.parquet(path).select("value", "seq"))
+
+
+def spread(messages: DataFrame) -> DataFrame:
+    """``messages`` split round-robin over all cores when it has fewer partitions than cores.
+
+    JSON decoding is CPU-bound; a few large partitions would leave cores
+    idle.  Inputs with enough partitions are returned unchanged, so large
+    logs pay no extra shuffle.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
     if messages.rdd.getNumPartitions() < cores:
-        messages = messages.repartition(cores)
+        return messages.repartition(cores)
     return messages
 
 
