@@ -198,6 +198,7 @@ def block_pair_sums(
     column of ``everyone``) each agreement counts that many times and the
     sums are doubles.
     """
+    _keep_block_partitioning(local.sparkSession)
     local = local.repartition(blocks, "block")
     item_blocks = local.select("item_id", "block").distinct()
     raters = everyone.select(
@@ -223,6 +224,19 @@ def block_pair_sums(
     )
 
 
+def _keep_block_partitioning(spark) -> None:
+    """Let the block join run on the block partitioning alone.
+
+    Both join sides are hash-partitioned by ``block`` only, a subset of the
+    join keys ``(block, item_id)``.  By default Spark re-shuffles such sides
+    on all join keys (``spark.sql.requireAllClusterKeysForCoPartition``),
+    which would leave the pairs partitioned by item and force a shuffle of
+    them before the sums.  The setting is turned off on the session; it only
+    allows joins to reuse a partitioning on part of their keys.
+    """
+    spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+
+
 def _default_blocks(ratings: DataFrame) -> int:
     spark = ratings.sparkSession
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
