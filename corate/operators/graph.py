@@ -25,7 +25,14 @@ _ROW_BITS = 33
 
 
 def ordered_positions(rows: DataFrame, order: list, start: int = 0, parts: int | None = None) -> DataFrame:
-    """``rows`` with ``_pos``: their 0-based position in ``order``, plus ``start``.
+    """``rows`` with ``_pos``: their 0-based position in ``order``, plus ``start``."""
+    return counted_positions(rows, order, start, parts)[0]
+
+
+def counted_positions(
+    rows: DataFrame, order: list, start: int = 0, parts: int | None = None
+) -> tuple[DataFrame, int]:
+    """``(rows with _pos, row count)``: positions in ``order`` from ``start``.
 
     No global window: the rows are range-partitioned on the order and
     sorted within partitions, each row takes its position inside its
@@ -50,10 +57,10 @@ def ordered_positions(rows: DataFrame, order: list, start: int = 0, parts: int |
         offsets.append(total)
         total += sizes.get(p, 0)
     if not offsets:
-        return ranged.select(*cols, F.lit(None).cast("bigint").alias("_pos")).limit(0)
+        return ranged.select(*cols, F.lit(None).cast("bigint").alias("_pos")).limit(0), 0
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col("_part") + 1)
     within = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), _ROW_BITS)
-    return ranged.select(*cols, (offset + within).alias("_pos"))
+    return ranged.select(*cols, (offset + within).alias("_pos")), total - start
 
 
 def dense_ids(keys: DataFrame, col: str, start: int = 0, parts: int | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corate.functions.similarity import MAX_RATING, TOP_K, neighbors_json, ordered_neighbors, rating_agreement
-from corate.operators.graph import dense_ids, ordered_positions
+from corate.operators.graph import counted_positions, ordered_positions
 from corate.operators.ratings import LATEST_RATINGS_SQL
 from corate.session import checkpointed
 
@@ -35,6 +35,9 @@ _TOP_COLUMNS = ["user_id", "neighbor_id", "relevance", "rank"]
 # Bits of a packed (user, neighbor) key given to the neighbor number.
 _PAIR_BITS = 31
 
+# Block keys per block count; they depend only on Spark's hash function.
+_BLOCK_KEYS: dict[int, list[int]] = {}
+
 
 def corated_subgraph(ratings: DataFrame, target: str) -> DataFrame:
     """The ratings of the items ``target`` rates, the target's own included."""
@@ -106,6 +109,8 @@ def block_keys(spark, blocks: int) -> list[int]:
     tasks two blocks.  The smallest int landing in each partition is found
     by a small job over ``64 * blocks`` candidates.
     """
+    if blocks in _BLOCK_KEYS:
+        return _BLOCK_KEYS[blocks]
     candidates = spark.range(0, 64 * blocks).select(F.col("id").cast("int").alias("k"))
     found = (
         candidates.groupBy(F.pmod(F.hash("k"), F.lit(blocks)).alias("p"))
@@ -115,14 +120,15 @@ def block_keys(spark, blocks: int) -> list[int]:
     keys = dict((row["p"], row["k"]) for row in found)
     if len(keys) != blocks:
         raise RuntimeError(f"no key found for some of {blocks} partitions")
-    return [keys[p] for p in range(blocks)]
+    _BLOCK_KEYS[blocks] = [keys[p] for p in range(blocks)]
+    return _BLOCK_KEYS[blocks]
 
 
 def encode_for_pairs(ratings: DataFrame, blocks: int, split_ratings: int) -> tuple[DataFrame, DataFrame, bool]:
     """``(encoded ratings, users, packed)`` for the pair work.
 
     Users and items are numbered densely in byte order of their ids
-    (:func:`corate.operators.graph.dense_ids`), so the pair join, the sums
+    (:func:`corate.operators.graph.counted_positions`), so the pair join, the sums
     and the ranking run on bigints, and ordering by number equals ordering
     by id text.  ``users`` maps ``vid`` back to ``user_id``.
 
@@ -137,16 +143,21 @@ def encode_for_pairs(ratings: DataFrame, blocks: int, split_ratings: int) -> tup
     # and for the pair plan, instead of resolving them again each time.
     ratings = checkpointed(ratings.select("user_id", "item_id", "score"))
     activity = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("_activity"))
-    numbers = dense_ids(activity, "user_id")
-    packed = _fits_pair_key(numbers)
-    users = numbers.join(activity, "user_id").select(
-        "user_id",
-        "vid",
+    # Items and users are numbered in one pass: items first (0 .. M-1), then
+    # users (M .. M+N-1), each range in byte order of the ids.
+    keys_to_number = ratings.select(
+        F.lit(0).alias("_kind"), F.col("item_id").alias("_key"), F.lit(None).cast("bigint").alias("_activity")
+    ).distinct().unionByName(activity.select(F.lit(1).alias("_kind"), F.col("user_id").alias("_key"), "_activity"))
+    numbered, total = counted_positions(keys_to_number, [F.col("_kind"), F.col("_key")])
+    packed = total < (1 << _PAIR_BITS)
+    users = numbered.where(F.col("_kind") == 1).select(
+        F.col("_key").alias("user_id"),
+        F.col("_pos").alias("vid"),
         F.when(F.col("_activity") > F.lit(split_ratings), F.ceil(F.col("_activity") / F.lit(split_ratings)))
         .cast("int")
         .alias("_salts"),
     )
-    items = dense_ids(ratings, "item_id").withColumnRenamed("vid", "_item")
+    items = numbered.where(F.col("_kind") == 0).select(F.col("_key").alias("item_id"), F.col("_pos").alias("_item"))
     joined = ratings.join(users, "user_id").join(items, "item_id")
     salt = F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64("_item"), F.col("_salts"))).otherwise(F.lit(0))
     index = F.pmod(F.xxhash64("vid", salt), F.lit(blocks)).cast("int")
@@ -160,12 +171,6 @@ def encode_for_pairs(ratings: DataFrame, blocks: int, split_ratings: int) -> tup
     return encoded, users.select("vid", "user_id"), packed
 
 
-def _fits_pair_key(numbers: DataFrame) -> bool:
-    """True when every user number fits the neighbor part of a packed pair key."""
-    top = numbers.agg(F.max("vid")).collect()[0][0]
-    return top is None or top < (1 << _PAIR_BITS)
-
-
 def decode_users(top: DataFrame, users: DataFrame, cols: list[str]) -> DataFrame:
     """Replace the user numbers of ``top`` by their ids (a join of result rows only)."""
     names = users.select(F.col("vid").alias("_u"), F.col("user_id").alias("_uname"))
