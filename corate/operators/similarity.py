@@ -19,6 +19,9 @@ so no task ever holds a whole hot group.
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +33,9 @@ from corate.session import checkpointed
 # Ratings per (user, block) above which a user is split over several blocks.
 DEFAULT_SPLIT_RATINGS = 50_000
 
+# Raters above which an item is paired on a grid of blocks.
+DEFAULT_HOT_RATERS = 100_000
+
 _TOP_COLUMNS = ["user_id", "neighbor_id", "relevance", "rank"]
 
 # Bits of a packed (user, neighbor) key given to the neighbor number.
@@ -124,51 +130,100 @@ def block_keys(spark, blocks: int) -> list[int]:
     return _BLOCK_KEYS[blocks]
 
 
-def encode_for_pairs(ratings: DataFrame, blocks: int, split_ratings: int) -> tuple[DataFrame, DataFrame, bool]:
-    """``(encoded ratings, users, packed)`` for the pair work.
+def _grid(blocks: int) -> tuple[int, int]:
+    """``(user rows, chunk columns)`` of the block grid used for hot items."""
+    columns = max(1, math.isqrt(blocks))
+    return blocks // columns, columns
 
-    Users and items are numbered densely in byte order of their ids
-    (:func:`corate.operators.graph.counted_positions`), so the pair join, the sums
-    and the ranking run on bigints, and ordering by number equals ordering
-    by id text.  ``users`` maps ``vid`` back to ``user_id``.
 
+@dataclass(frozen=True)
+class PairInput:
+    """Encoded ratings for the pair work and what the plan needs to know about them."""
+
+    encoded: DataFrame
+    users: DataFrame
+    packed: bool
+    has_hot: bool
+    has_split: bool
+
+
+def encode_for_pairs(
+    ratings: DataFrame,
+    blocks: int,
+    split_ratings: int,
+    hot_raters: int = DEFAULT_HOT_RATERS,
+) -> PairInput:
+    """Encoded ratings (``encoded``) and ``users`` for the pair work.
+
+    Users and items are numbered densely in byte order of their ids
+    (:func:`corate.operators.graph.counted_positions`), so the pair join, the
+    sums and the ranking run on bigints, and ordering by number equals
+    ordering by id text.  ``users`` maps ``vid`` back to ``user_id``.
     The ratings are checkpointed first, which also cuts their lineage.
-    Each encoded rating carries the ``block`` of its user and whether the
-    user is ``split``: a user with more than ``split_ratings`` ratings is
-    salted, its items spread over ``ceil(activity / split_ratings)`` blocks.
-    ``block`` holds the block's partition key (see :func:`block_keys`).
+
+    Each encoded rating carries its user's block index ``_index``: a user
+    with more than ``split_ratings`` ratings is salted, its items spread
+    over ``ceil(activity / split_ratings)`` blocks.  A rating of an item
+    with more than ``hot_raters`` raters is ``_hot``; such items are paired
+    on a grid of blocks instead (see :func:`block_pair_sums`), with the
+    user's grid row ``_urow`` and, as a rater, its chunk column ``_chunk``.
+    A user who is salted or rates a hot item is ``split``: its sums come
+    from several blocks and are merged.  ``has_hot`` and ``has_split`` say
+    whether any item is hot or any user split (one small aggregate over the
+    numbered keys), so plans leave out the branches they do not need.
     """
-    keys = F.array(*[F.lit(k) for k in block_keys(ratings.sparkSession, blocks)])
+    rows, columns = _grid(blocks)
     # The numbering runs separate jobs; materialise the ratings once for them
     # and for the pair plan, instead of resolving them again each time.
     ratings = checkpointed(ratings.select("user_id", "item_id", "score"))
-    activity = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("_activity"))
+    item_counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("_d"))
+    rated = ratings.join(item_counts, "item_id").withColumn("_hot", F.col("_d") > F.lit(hot_raters))
+    activity = rated.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_activity"), F.max("_hot").alias("_rates_hot")
+    )
     # Items and users are numbered in one pass: items first (0 .. M-1), then
     # users (M .. M+N-1), each range in byte order of the ids.
-    keys_to_number = ratings.select(
-        F.lit(0).alias("_kind"), F.col("item_id").alias("_key"), F.lit(None).cast("bigint").alias("_activity")
-    ).distinct().unionByName(activity.select(F.lit(1).alias("_kind"), F.col("user_id").alias("_key"), "_activity"))
+    keys_to_number = item_counts.select(
+        F.lit(0).alias("_kind"), F.col("item_id").alias("_key"), F.col("_d").alias("_count"),
+        F.lit(False).alias("_rates_hot"),
+    ).unionByName(
+        activity.select(
+            F.lit(1).alias("_kind"), F.col("user_id").alias("_key"), F.col("_activity").alias("_count"),
+            "_rates_hot",
+        )
+    )
     numbered, total = counted_positions(keys_to_number, [F.col("_kind"), F.col("_key")])
     packed = total < (1 << _PAIR_BITS)
+    shape = numbered.agg(
+        F.max(F.when(F.col("_kind") == 0, F.col("_count"))).alias("top_raters"),
+        F.max(F.when(F.col("_kind") == 1, F.col("_count"))).alias("top_activity"),
+    ).first()
+    has_hot = (shape["top_raters"] or 0) > hot_raters
+    has_split = has_hot or (shape["top_activity"] or 0) > split_ratings
     users = numbered.where(F.col("_kind") == 1).select(
         F.col("_key").alias("user_id"),
         F.col("_pos").alias("vid"),
-        F.when(F.col("_activity") > F.lit(split_ratings), F.ceil(F.col("_activity") / F.lit(split_ratings)))
+        F.when(F.col("_count") > F.lit(split_ratings), F.ceil(F.col("_count") / F.lit(split_ratings)))
         .cast("int")
         .alias("_salts"),
+        "_rates_hot",
+    )
+    items = numbered.where(F.col("_kind") == 0).select(
+        F.col("_key").alias("item_id"), F.col("_pos").alias("_item"), F.col("_count").alias("_d")
     )
-    items = numbered.where(F.col("_kind") == 0).select(F.col("_key").alias("item_id"), F.col("_pos").alias("_item"))
     joined = ratings.join(users, "user_id").join(items, "item_id")
     salt = F.when(F.col("_salts").isNotNull(), F.pmod(F.xxhash64("_item"), F.col("_salts"))).otherwise(F.lit(0))
-    index = F.pmod(F.xxhash64("vid", salt), F.lit(blocks)).cast("int")
     encoded = joined.select(
         F.col("vid").alias("user_id"),
         F.col("_item").alias("item_id"),
         "score",
-        F.element_at(keys, index + 1).alias("block"),
-        F.col("_salts").isNotNull().alias("split"),
+        F.pmod(F.xxhash64("vid", salt), F.lit(blocks)).cast("int").alias("_index"),
+        (F.col("_salts").isNotNull() | F.col("_rates_hot")).alias("split"),
+        (F.col("_d") > F.lit(hot_raters)).alias("_hot"),
+        F.pmod(F.xxhash64("vid", F.lit("row")), F.lit(rows)).cast("int").alias("_urow"),
+        F.pmod(F.xxhash64("vid", F.lit("column")), F.lit(columns)).cast("int").alias("_chunk"),
     )
-    return encoded, users.select("vid", "user_id"), packed
+    return PairInput(encoded, users.select("vid", "user_id"), packed, has_hot, has_split)
 
 
 def decode_users(top: DataFrame, users: DataFrame, cols: list[str]) -> DataFrame:
@@ -191,35 +246,68 @@ def block_pair_sums(
     max_rating: int,
     packed: bool,
     weight: str | None = None,
+    has_hot: bool = True,
 ) -> DataFrame:
     """Partial relevance ``block, split, user_id, neighbor_id, relevance`` for the users of ``local``.
 
-    ``local`` holds the ratings whose users get neighbors; ``everyone`` all
-    ratings.  Each rater of an item is copied once to every block of
-    ``local`` that rates the item, so the pairs are made, and summed, inside
-    the blocks and are never shuffled.  The output is hash-partitioned by
+    ``local`` holds the encoded ratings whose users get neighbors;
+    ``everyone`` all encoded ratings.  Each rater of an ordinary item is
+    copied once to every block of ``local`` that rates the item, so the pairs
+    are made, and summed, inside the blocks and are never shuffled.  A hot
+    item's pairs are spread over a grid of blocks, rows by user and columns
+    by rater chunk: a rating goes to every column of its user's row, a rater
+    to every row of its column, and a pair meets once, so no block reads all
+    of a hot item's raters.  The output is hash-partitioned by
     ``block``.  With ``packed`` (user numbers below 2**31) the pair is summed
     under one bigint key, which hashes faster than two.  With ``weight`` (a
     column of ``everyone``) each agreement counts that many times and the
     sums are doubles.
     """
-    _keep_block_partitioning(local.sparkSession)
-    local = local.repartition(blocks, "block")
-    item_blocks = local.select("item_id", "block").distinct()
+    spark = local.sparkSession
+    _keep_block_partitioning(spark)
+    keys = F.array(*[F.lit(k) for k in block_keys(spark, blocks)])
+    rows, columns = _grid(blocks)
+
+    def block_key(index):
+        return F.element_at(keys, index + 1)
+
+    cols = ["user_id", "item_id", "score", "split"]
+    # Ratings of ordinary items sit in their user's block.
+    regular = (local.where(~F.col("_hot")) if has_hot else local).select(*cols, block_key(F.col("_index")).alias("block"))
+    # A rating of a hot item goes to every chunk column of its user's grid row.
+    spread_out = local.where(F.col("_hot")).select(
+        *cols, "_urow", F.explode(F.sequence(F.lit(0), F.lit(columns - 1))).alias("_col")
+    )
+    on_grid = spread_out.select(*cols, block_key(F.col("_urow") * columns + F.col("_col")).alias("block"))
+    local = (regular.unionByName(on_grid) if has_hot else regular).repartition(blocks, "block")
+
     raters = everyone.select(
         "item_id",
         F.col("user_id").alias("neighbor_id"),
         F.col("score").alias("neighbor_score"),
         (F.col(weight) if weight else F.lit(1)).alias("_weight"),
+        "_hot",
+        "_chunk",
     )
-    copies = item_blocks.join(raters, "item_id").repartition(blocks, "block")
+    copied_cols = ["item_id", "neighbor_id", "neighbor_score", "_weight"]
+    # Raters of an ordinary item are copied to each block that rates it.
+    item_blocks = regular.select("item_id", "block").distinct()
+    ordinary = raters.where(~F.col("_hot")) if has_hot else raters
+    copied = item_blocks.join(ordinary.select(*copied_cols), "item_id")
+    # A rater of a hot item is copied to every grid row of its chunk column,
+    # so each pair of a hot item meets in exactly one block.
+    hot_spread = raters.where(F.col("_hot")).select(
+        *copied_cols, "_chunk", F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("_row")
+    )
+    hot_copies = hot_spread.select(*copied_cols, block_key(F.col("_row") * columns + F.col("_chunk")).alias("block"))
+    copies = (copied.unionByName(hot_copies) if has_hot else copied).repartition(blocks, "block")
     pairs = local.join(copies, ["block", "item_id"]).where(F.col("user_id") != F.col("neighbor_id"))
     agreement = rating_agreement("score", "neighbor_score", max_rating)
     agreement = F.sum(agreement * F.col("_weight") if weight else agreement.cast("bigint")).alias("relevance")
     if not packed:
         return pairs.groupBy("block", "split", "user_id", "neighbor_id").agg(agreement)
-    key = (F.shiftleft("user_id", _PAIR_BITS) + F.col("neighbor_id")).alias("_pair")
-    summed = pairs.groupBy("block", "split", key).agg(agreement)
+    pair = (F.shiftleft("user_id", _PAIR_BITS) + F.col("neighbor_id")).alias("_pair")
+    summed = pairs.groupBy("block", "split", pair).agg(agreement)
     return summed.select(
         "block",
         "split",
@@ -247,7 +335,7 @@ def _default_blocks(ratings: DataFrame) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def top_k_from_blocks(partial: DataFrame, k: int) -> DataFrame:
+def top_k_from_blocks(partial: DataFrame, k: int, has_split: bool = True) -> DataFrame:
     """Rank each user's candidates from block-partial sums and keep the first ``k``.
 
     Users that are not split have complete sums in one block: they are
@@ -255,7 +343,7 @@ def top_k_from_blocks(partial: DataFrame, k: int) -> DataFrame:
     their top-k is cut before and after the shuffle by user.
     """
     order = _rank_order("relevance", "neighbor_id")
-    whole = partial.where(~F.col("split"))
+    whole = partial.where(~F.col("split")) if has_split else partial
     in_block = whole.withColumn(
         # User first: the sort's prefix is then the user number, not the
         # block, which is the same for the whole partition.
@@ -268,11 +356,10 @@ def top_k_from_blocks(partial: DataFrame, k: int) -> DataFrame:
     )
     across = merged.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*order)))
     cols = _TOP_COLUMNS
-    return (
-        in_block.where(F.col("rank") <= k)
-        .select(*cols)
-        .unionByName(across.where(F.col("rank") <= k).select(*cols))
-    )
+    kept = in_block.where(F.col("rank") <= k).select(*cols)
+    if not has_split:
+        return kept
+    return kept.unionByName(across.where(F.col("rank") <= k).select(*cols))
 
 
 def all_pairs_relevance(
@@ -280,6 +367,7 @@ def all_pairs_relevance(
     max_rating: int = MAX_RATING,
     blocks: int | None = None,
     split_ratings: int = DEFAULT_SPLIT_RATINGS,
+    hot_raters: int = DEFAULT_HOT_RATERS,
 ) -> DataFrame:
     """``user_id, neighbor_id, relevance`` for every ordered pair of distinct co-raters.
 
@@ -287,15 +375,18 @@ def all_pairs_relevance(
     sums are merged through a shuffle.
     """
     blocks = blocks or _default_blocks(ratings)
-    encoded, users, packed = encode_for_pairs(ratings, blocks, split_ratings)
-    partial = block_pair_sums(encoded, encoded, blocks, max_rating, packed)
-    whole = partial.where(~F.col("split")).select("user_id", "neighbor_id", "relevance")
+    pi = encode_for_pairs(ratings, blocks, split_ratings, hot_raters)
+    partial = block_pair_sums(pi.encoded, pi.encoded, blocks, max_rating, pi.packed, has_hot=pi.has_hot)
+    cols = ["user_id", "neighbor_id", "relevance"]
+    if not pi.has_split:
+        return decode_users(partial.select(*cols), pi.users, cols)
+    whole = partial.where(~F.col("split")).select(*cols)
     merged = (
         partial.where(F.col("split"))
         .groupBy("user_id", "neighbor_id")
         .agg(F.sum("relevance").alias("relevance"))
     )
-    return decode_users(whole.unionByName(merged), users, ["user_id", "neighbor_id", "relevance"])
+    return decode_users(whole.unionByName(merged), pi.users, cols)
 
 
 def similar_users_all(
@@ -304,6 +395,7 @@ def similar_users_all(
     max_rating: int = MAX_RATING,
     blocks: int | None = None,
     split_ratings: int = DEFAULT_SPLIT_RATINGS,
+    hot_raters: int = DEFAULT_HOT_RATERS,
 ) -> DataFrame:
     """``user_id, neighbor_id, relevance, rank``: every user's ``k`` most similar other users.
 
@@ -312,9 +404,9 @@ def similar_users_all(
     anyone get no rows.
     """
     blocks = blocks or _default_blocks(ratings)
-    encoded, users, packed = encode_for_pairs(ratings, blocks, split_ratings)
-    top = top_k_from_blocks(block_pair_sums(encoded, encoded, blocks, max_rating, packed), k)
-    return decode_users(top, users, _TOP_COLUMNS)
+    pi = encode_for_pairs(ratings, blocks, split_ratings, hot_raters)
+    partial = block_pair_sums(pi.encoded, pi.encoded, blocks, max_rating, pi.packed, has_hot=pi.has_hot)
+    return decode_users(top_k_from_blocks(partial, k, pi.has_split), pi.users, _TOP_COLUMNS)
 
 
 def similar_users_for_keys(
@@ -324,6 +416,7 @@ def similar_users_for_keys(
     max_rating: int = MAX_RATING,
     blocks: int | None = None,
     split_ratings: int = DEFAULT_SPLIT_RATINGS,
+    hot_raters: int = DEFAULT_HOT_RATERS,
 ) -> DataFrame:
     """Neighbors of many requested users in one job.
 
@@ -333,11 +426,11 @@ def similar_users_for_keys(
     all ratings.
     """
     blocks = blocks or _default_blocks(ratings)
-    encoded, users, packed = encode_for_pairs(ratings, blocks, split_ratings)
-    wanted = users.join(targets.select("user_id").dropna().distinct(), "user_id", "left_semi")
-    local = encoded.join(wanted.select(F.col("vid").alias("user_id")), "user_id", "left_semi")
-    top = top_k_from_blocks(block_pair_sums(local, encoded, blocks, max_rating, packed), k)
-    return decode_users(top, users, _TOP_COLUMNS)
+    pi = encode_for_pairs(ratings, blocks, split_ratings, hot_raters)
+    wanted = pi.users.join(targets.select("user_id").dropna().distinct(), "user_id", "left_semi")
+    local = pi.encoded.join(wanted.select(F.col("vid").alias("user_id")), "user_id", "left_semi")
+    partial = block_pair_sums(local, pi.encoded, blocks, max_rating, pi.packed, has_hot=pi.has_hot)
+    return decode_users(top_k_from_blocks(partial, k, pi.has_split), pi.users, _TOP_COLUMNS)
 
 
 def neighbors_nested(ratings: DataFrame, top: DataFrame) -> DataFrame:

@@ -47,9 +47,13 @@ def test_activity(small_ratings):
     assert got == {u: a for u, (a, _) in EXPECTED.items()}
 
 
-@pytest.mark.parametrize("blocks,split", [(8, 50_000), (3, 50_000), (1, 50_000), (4, 1), (8, 2)])
-def test_similar_users_all(small_ratings, blocks, split):
-    top = S.similar_users_all(small_ratings, blocks=blocks, split_ratings=split)
+@pytest.mark.parametrize(
+    "blocks,split,hot",
+    [(8, 50_000, 100_000), (3, 50_000, 100_000), (1, 50_000, 100_000), (4, 1, 100_000), (8, 2, 100_000),
+     (8, 50_000, 1), (9, 50_000, 2), (4, 2, 3), (2, 1, 1), (16, 50_000, 4)],
+)
+def test_similar_users_all(small_ratings, blocks, split, hot):
+    top = S.similar_users_all(small_ratings, blocks=blocks, split_ratings=split, hot_raters=hot)
     expected = {u: n for u, (_, n) in EXPECTED.items() if n}
     assert _lists(top) == expected
 
@@ -66,8 +70,8 @@ def test_similar_users_for_one_and_for_keys(spark, small_ratings):
     assert [(r.neighbor_id, r.relevance) for r in one.orderBy("rank").collect()] == EXPECTED["a"][1]
     assert S.similar_users(small_ratings, "nobody").count() == 0
     targets = spark.createDataFrame([("e",), ("h",), ("zz",), (None,)], "user_id string")
-    for split in (50_000, 1):
-        got = _lists(S.similar_users_for_keys(small_ratings, targets, split_ratings=split))
+    for split, hot in ((50_000, 100_000), (1, 100_000), (50_000, 1)):
+        got = _lists(S.similar_users_for_keys(small_ratings, targets, split_ratings=split, hot_raters=hot))
         assert got == {"e": EXPECTED["e"][1]}
 
 
@@ -91,6 +95,8 @@ def test_all_pairs_are_symmetric(small_ratings):
     assert all(pairs[(v, u)] == rel for (u, v), rel in pairs.items())
     split = {(r.user_id, r.neighbor_id): r.relevance for r in S.all_pairs_relevance(small_ratings, split_ratings=1).collect()}
     assert split == pairs
+    hot = {(r.user_id, r.neighbor_id): r.relevance for r in S.all_pairs_relevance(small_ratings, hot_raters=2).collect()}
+    assert hot == pairs
 
 
 def test_neighbors_json_and_nested(small_ratings):
@@ -135,8 +141,9 @@ def test_approx_equals_exact_without_sampling(small_ratings):
     from corate.operators.approx import approx_similar_users_all
 
     exact = _lists(S.similar_users_all(small_ratings))
-    approx = _lists(approx_similar_users_all(small_ratings, max_raters=1000))
-    assert {u: [(v, int(r)) for v, r in rows] for u, rows in approx.items()} == exact
+    for hot in (100_000, 2):
+        approx = _lists(approx_similar_users_all(small_ratings, max_raters=1000, hot_raters=hot))
+        assert {u: [(v, int(r)) for v, r in rows] for u, rows in approx.items()} == exact
 
 
 def test_approx_with_sampling_is_bounded(small_ratings):
