@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 from corate.operators import graph as G
 from corate.operators.components import user_components
 from corate.plans.analyse import ResultTables, analyse, invalid_scores
-from corate.sources.cells import CELL_SCHEMA, CellTable, current_cells, drop_table, family_scan, table_exists
+from corate.sources.cells import CELL_SCHEMA, CellTable, drop_table, family_scan, table_exists
 
 
 def _cells(spark, rows):
@@ -124,4 +124,3 @@ def test_components_match_union_find(spark):
     r = spark.createDataFrame([(u, i, 1) for u, i in pairs], "user_id string, item_id string, score int")
     got = {x.user_id: x.component for x in user_components(r).collect()}
     assert got == _components_by_hand(pairs)
-    assert current_cells is not None
