@@ -11,10 +11,11 @@ the square of item popularity.  Users are hashed into ``blocks``; each
 item's raters are copied once to every block that holds one of them, and the
 pairs are then made, summed and ranked inside the block.  An item with ``d``
 raters costs ``d * min(d, blocks)`` copied rows instead of ``d * d`` shuffled
-pairs, and the hot item's work is spread over all blocks.  A very active user
-is split over several blocks by item (salted); its partial sums are merged
-after the blocks, and the per-user top-k is cut before and after that merge,
-so no task ever holds a whole hot group.
+pairs.  An item with very many raters is paired on a grid of blocks instead,
+so no block reads all of its raters.  A very active user is split over
+several blocks by item (salted).  Users touched by either have partial sums
+in several blocks; only those are merged, and their top-k is cut before and
+after that merge, so no task ever holds a whole hot group.
 """
 
 from __future__ import annotations
