@@ -155,3 +155,42 @@ def test_approx_with_sampling_is_bounded(small_ratings):
         per_user.setdefault(r.user_id, []).append(r["rank"])
     assert all(sorted(ranks) == list(range(1, len(ranks) + 1)) and len(ranks) <= 5 for ranks in per_user.values())
     assert all(r.user_id != r.neighbor_id for r in rows)
+
+
+def _brute_force_top(rows, k=5, max_rating=10):
+    import pandas as pd
+
+    df = pd.DataFrame(rows, columns=["user_id", "item_id", "score"])
+    pairs = df.merge(df, on="item_id", suffixes=("", "_n"))
+    pairs = pairs[pairs.user_id != pairs.user_id_n]
+    pairs["agreement"] = max_rating - (pairs.score - pairs.score_n).abs()
+    rel = pairs.groupby(["user_id", "user_id_n"], as_index=False).agreement.sum()
+    out = {}
+    for user, group in rel.groupby("user_id"):
+        ranked = sorted(zip(group.user_id_n, group.agreement), key=lambda t: (-t[1], t[0].encode()))
+        out[user] = [(v, int(r)) for v, r in ranked[:k]]
+    return out
+
+
+def test_skewed_user_and_item_match_brute_force(spark):
+    # Made-up ratings: user "hot" rates 60 of 100 items, item "big" is rated by everyone.
+    import random
+
+    rng = random.Random(7)
+    rows = set()
+    for u in range(40):
+        for i in rng.sample(range(100), 6):
+            rows.add((f"u{u}", f"i{i}", rng.randint(-2, 12)))
+        rows.add((f"u{u}", "big", rng.randint(0, 10)))
+    for i in rng.sample(range(100), 60):
+        rows.add(("hot", f"i{i}", rng.randint(0, 10)))
+    rows.add(("hot", "big", 3))
+    unique = {}
+    for u, i, sc in sorted(rows):
+        unique[(u, i)] = sc
+    data = [(u, i, sc) for (u, i), sc in unique.items()]
+    ratings = spark.createDataFrame(data, "user_id string, item_id string, score int")
+    expected = _brute_force_top(data)
+    for split, hot, blocks in ((20, 30, 8), (50_000, 10, 9), (5, 5, 4)):
+        got = _lists(S.similar_users_all(ratings, blocks=blocks, split_ratings=split, hot_raters=hot))
+        assert got == expected
