@@ -1,22 +1,30 @@
 """User activity kept current while messages are ingested.
 
-After each micro-batch is stored, the activity of the users it touched is
-recounted from the store's current cells and appended as a new version.
-Reading resolves the latest version per user and leaves out users whose
-activity fell to zero (every current text invalid).  Only touched users'
-cells are read back: the store is semi-joined to them before the
-latest-version aggregate.
+Two ways, both appending one version per touched user after each trigger;
+reading resolves the latest version per user and leaves out users whose
+activity fell to zero (every current text invalid):
+
+* :func:`live_activity` keeps keyed streaming state per user (item -> newest
+  seq and validity), so a trigger's work depends only on its own messages;
+* :func:`activity_updater` is a hook for the ingest command that recounts
+  the touched users from the store's current cells (simple, but each trigger
+  reads the store's score family).
 """
 
 from __future__ import annotations
 
 import time
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from corate.functions.scores import score_value
 from corate.sources.cells import SCORE_FAMILY, CellTable, current_cells, family_cells
+from corate.sources.messages import decoded_messages
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 ACTIVITY_VERSIONS_SCHEMA = "user_id string, activity bigint, version bigint"
 
@@ -50,3 +58,67 @@ def current_activity(spark: SparkSession, path: str) -> DataFrame:
     versions = spark.read.schema(ACTIVITY_VERSIONS_SCHEMA).parquet(path)
     latest = versions.groupBy("user_id").agg(F.max_by("activity", "version").alias("activity"))
     return latest.where(F.col("activity") > 0)
+
+
+class _UserActivity(StatefulProcessor):
+    """Keyed by user: item -> (seq, valid) of the newest message seen, and the valid count."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.items = handle.getMapState("items", "item_id string", "seq long, valid boolean")
+        self.count = handle.getValueState("count", "activity long")
+
+    def handleInputRows(self, key, rows, timerValues=None):
+        batch = pd.concat(list(rows)).sort_values("seq").drop_duplicates("item_id", keep="last")
+        count = self.count.get()[0] if self.count.exists() else 0
+        for item, seq, valid in zip(batch["item_id"], batch["seq"], batch["valid"]):
+            previous = self.items.getValue((item,))
+            if previous is not None and previous[0] >= seq:
+                continue
+            count += int(bool(valid)) - (int(bool(previous[1])) if previous is not None else 0)
+            self.items.updateValue((item,), (int(seq), bool(valid)))
+        self.count.update((count,))
+        yield pd.DataFrame({"user_id": [key[0]], "activity": [count]})
+
+    def close(self) -> None:
+        pass
+
+
+def live_activity(messages: DataFrame, path: str, checkpoint: str) -> None:
+    """Drain a message stream, keeping each user's activity current in ``path`` after every trigger.
+
+    The state is keyed by user in the streaming state store (RocksDB, which
+    the session is switched to): for each item the newest ``seq`` seen and
+    whether its text is a usable score, plus the user's count.  A trigger
+    touches only the users and items in it, whatever the size of the history;
+    an older or replayed message changes nothing, and an invalid overwrite
+    lowers the count until a valid text arrives.  Validity is computed on the
+    JVM side; the keyed function only compares seqs.  Each trigger appends
+    the changed users' counts as a new version (read with
+    :func:`current_activity`, which leaves out users at zero).
+    """
+    spark = messages.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    valid = decoded_messages(messages).where(F.col("reason").isNull()).select(
+        "user_id", "item_id", "seq", score_value("score_text").isNotNull().alias("valid")
+    )
+    counts = valid.groupBy("user_id").transformWithStateInPandas(
+        statefulProcessor=_UserActivity(),
+        outputStructType="user_id string, activity long",
+        outputMode="Update",
+        timeMode="None",
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select("user_id", "activity", F.lit(time.time_ns()).cast("bigint").alias("version")).write.mode(
+            "append"
+        ).parquet(path)
+
+    query = (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    spark.catalog.refreshByPath(path)
