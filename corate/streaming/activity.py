@@ -60,27 +60,36 @@ def current_activity(spark: SparkSession, path: str) -> DataFrame:
     return latest.where(F.col("activity") > 0)
 
 
-class _UserActivity(StatefulProcessor):
-    """Keyed by user: item -> (seq, valid) of the newest message seen, and the valid count."""
+def _user_activity_processor() -> StatefulProcessor:
+    """The keyed function of :func:`live_activity`.
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.items = handle.getMapState("items", "item_id string", "seq long, valid boolean")
-        self.count = handle.getValueState("count", "activity long")
+    The class is made here, not at module level, so that it is shipped to
+    the Python workers by value and the workers need not import this package.
+    """
+
+    class UserActivity(StatefulProcessor):
+        """Keyed by user: item -> (seq, valid) of the newest message seen, and the valid count."""
+
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.items = handle.getMapState("items", "item_id string", "seq long, valid boolean")
+            self.count = handle.getValueState("count", "activity long")
+
+        def handleInputRows(self, key, rows, timerValues=None):
+            batch = pd.concat(list(rows)).sort_values("seq").drop_duplicates("item_id", keep="last")
+            count = self.count.get()[0] if self.count.exists() else 0
+            for item, seq, valid in zip(batch["item_id"], batch["seq"], batch["valid"]):
+                previous = self.items.getValue((item,))
+                if previous is not None and previous[0] >= seq:
+                    continue
+                count += int(bool(valid)) - (int(bool(previous[1])) if previous is not None else 0)
+                self.items.updateValue((item,), (int(seq), bool(valid)))
+            self.count.update((count,))
+            yield pd.DataFrame({"user_id": [key[0]], "activity": [count]})
 
-    def handleInputRows(self, key, rows, timerValues=None):
-        batch = pd.concat(list(rows)).sort_values("seq").drop_duplicates("item_id", keep="last")
-        count = self.count.get()[0] if self.count.exists() else 0
-        for item, seq, valid in zip(batch["item_id"], batch["seq"], batch["valid"]):
-            previous = self.items.getValue((item,))
-            if previous is not None and previous[0] >= seq:
-                continue
-            count += int(bool(valid)) - (int(bool(previous[1])) if previous is not None else 0)
-            self.items.updateValue((item,), (int(seq), bool(valid)))
-        self.count.update((count,))
-        yield pd.DataFrame({"user_id": [key[0]], "activity": [count]})
+        def close(self) -> None:
+            pass
 
-    def close(self) -> None:
-        pass
+    return UserActivity()
 
 
 def live_activity(messages: DataFrame, path: str, checkpoint: str) -> None:
@@ -102,7 +111,7 @@ def live_activity(messages: DataFrame, path: str, checkpoint: str) -> None:
         "user_id", "item_id", "seq", score_value("score_text").isNotNull().alias("valid")
     )
     counts = valid.groupBy("user_id").transformWithStateInPandas(
-        statefulProcessor=_UserActivity(),
+        statefulProcessor=_user_activity_processor(),
         outputStructType="user_id string, activity long",
         outputMode="Update",
         timeMode="None",
