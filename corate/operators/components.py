@@ -1,11 +1,11 @@
-"""Connected components of users linked through commonly rated items.
-
-Labels spread by minimum over the bipartite rating graph: an item takes the
-smallest label of its raters, a user the smallest label of its items, until
-nothing changes.  A component's label is then its smallest user id in binary
-order.  Each round is two partially aggregated shuffles over the ratings;
-the labels are checkpointed every round so the lineage stays short and a
-lost executor recomputes one round at most.
+"""Connected components, and those of users linked through commonly rated items.
+
+Links are rewired until every component is a star around its smallest member.
+Two steps alternate: each node hands its larger neighbours to the smallest node
+it knows, then its smaller ones.  The number of rounds grows with the logarithm
+of the longest chain, so there is no limit on it.  Both steps are partially
+aggregated minima and joins that can be split, so a node with very many links
+is never gathered; links are checkpointed every round.
 """
 
 from __future__ import annotations
@@ -17,24 +17,37 @@ from corate.operators.ratings import LATEST_RATINGS_SQL
 from corate.session import checkpointed
 
 
-def user_components(ratings: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every end of ``links(a, b)``: the smallest node it is linked to.
+
+    Links have no direction and may repeat or lead from a node to itself.  Those
+    with a null end are ignored.
+    """
+    links = links.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b"))
+    stars, before = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), None
+    stars = checkpointed(stars)
+    while True:
+        both = stars.union(stars.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        stars = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.where("a > m")).distinct()
+        stars = checkpointed(stars)
+        least = stars.groupBy("a").agg(F.min("b").alias("b"))
+        rest = stars.join(least.withColumnRenamed("b", "m"), "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        stars = checkpointed(rest.union(least).distinct())
+        now = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == before:
+            break
+        before = now
+    return nodes.distinct().join(stars.withColumnRenamed("a", "node"), "node", "left").select("node", F.coalesce("b", "node").alias("component"))
+
+
+def user_components(ratings: DataFrame) -> DataFrame:
     """``user_id, component``: the smallest user id of each user's component."""
-    links = checkpointed(ratings.select("user_id", "item_id").distinct())
-    labels = checkpointed(links.select("user_id").distinct().withColumn("component", F.col("user_id")))
-    for _ in range(max_rounds):
-        item_label = links.join(labels, "user_id").groupBy("item_id").agg(F.min("component").alias("component"))
-        offered = links.join(item_label, "item_id").groupBy("user_id").agg(F.min("component").alias("offered"))
-        updated = labels.join(offered, "user_id", "left").select(
-            "user_id",
-            F.least("component", F.coalesce("offered", F.col("component"))).alias("component"),
-            (F.col("offered") < F.col("component")).alias("_changed"),
-        )
-        updated = checkpointed(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("user_id", "component")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    rated = ratings.select("user_id", "item_id")
+    first = rated.groupBy("item_id").agg(F.min("user_id").alias("b"))
+    links = checkpointed(rated.join(first, "item_id").select(F.col("user_id").alias("a"), "b"))
+    return connected_components(links).withColumnRenamed("node", "user_id")
 
 
 # Reference SQL (DuckDB) over the table rating_messages: a recursive walk

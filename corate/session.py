@@ -1,28 +1,34 @@
 """Session helpers: the shared working folder and lineage cuts.
 
 Jobs that write tables, stream checkpoints or checkpointed DataFrames keep
-them under the folder the cluster names in ``spark.checkpoint.dir``.  The
-setting is read from the session; a folder is only created when it is
-unset, as in local runs and tests.
+them under the folder the cluster names in ``spark.checkpoint.dir``, or,
+where that is unset, under the session's warehouse folder.  Both are shared
+by the driver and the executors; no machine-local folder is ever made.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up if the session has none."""
+    """The session's shared checkpoint folder, set up if the session has none.
+
+    Raises ``ValueError`` when a session on a cluster names neither
+    ``spark.checkpoint.dir`` nor ``spark.sql.warehouse.dir``.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = tempfile.mkdtemp(prefix="corate-checkpoints-")
+        named = sc.getConf().get("spark.sql.warehouse.dir")
+        if not named and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
