@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from corate.llm.texts import table
 
 CHUNK_CHARS = 1 << 16
-#: Units (mostly words) whose pieces a Python worker remembers.
-REMEMBERED = 500_000
+#: Units (mostly words) whose pieces a task remembers.
+REMEMBERED = 150_000
 SPACE = "▁"
 #: Stands for the character that the vocabulary uses for a blank, where a text has it; no valid text holds this one.
 PLAIN_SPACE = "\udfff"
@@ -184,11 +184,12 @@ def encode_pieces(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS) -
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary(name)
-        for batch in (b.slice(i, 512) for b in batches for i in range(0, b.num_rows, 512)):
+        for batch in (b.slice(i, 128) for b in batches for i in range(0, b.num_rows, 128)):
             ids = [pieces.encode(t) for t in batch.column(2).to_pylist()]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["doc_id", "chunk", "text", "ids"])
+        pieces.known.clear()
 
     return short.union(cut).mapInArrow(encode, "doc_id bigint, chunk int, text string, ids array<int>")
 
