@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,6 @@ from pyspark.sql import functions as F
 from corate.llm.texts import table
 
 CHUNK_CHARS = 1 << 16
-#: Units (mostly words) whose pieces a task remembers.
-REMEMBERED = 150_000
 SPACE = "▁"
 #: Stands for the character that the vocabulary uses for a blank, where a text has it; no valid text holds this one.
 PLAIN_SPACE = "\udfff"
@@ -37,61 +36,45 @@ WORST = -1e18
 
 
 class Pieces:
-    """A vocabulary. A piece's score is the logarithm of its share by Zipf's law; a byte's lies below all others."""
+    """A vocabulary whose pieces score the logarithm of their share by Zipf's law.
+
+    A character without a piece is spelled in bytes, which scores less than any piece.
+    """
 
     def __init__(self, model: bytes):
-        vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.scores, self.ids, self.bytes, self.text = [], {}, {}, []
-        for i in range(vocabulary.get_piece_size()):
-            piece = vocabulary.id_to_piece(i)
-            self.scores.append(-math.log(i + 1) - math.log(math.log(vocabulary.get_piece_size())))
-            if vocabulary.is_byte(i):
-                self.scores[-1] = -20.0
-                self.bytes[int(piece[3:5], 16)] = i
-                self.text.append(bytes([int(piece[3:5], 16)]))
-            elif vocabulary.is_control(i) or vocabulary.is_unknown(i):
-                self.text.append(b"")
-            else:
-                self.text.append(piece.replace(SPACE, " ").encode())
-                if SPACE not in piece.lstrip(SPACE):
-                    self.ids[piece] = i
+        own = sentencepiece_model_pb2.ModelProto.FromString(model)
+        for i, piece in enumerate(own.pieces):
+            piece.score = -math.log(i + 1) - math.log(math.log(len(own.pieces)))
+        own.trainer_spec.model_type = own.trainer_spec.UNIGRAM
+        spec = own.normalizer_spec
+        spec.add_dummy_prefix, spec.remove_extra_whitespaces, spec.escape_whitespaces, spec.precompiled_charsmap = False, False, True, b""
+        #: Finds the pieces of the highest total score.
+        self.within = sentencepiece.SentencePieceProcessor(model_proto=own.SerializeToString())
+        self.scores = [p.score for p in own.pieces]
+        self.ids = {p.piece: i for i, p in enumerate(own.pieces) if p.type == p.NORMAL and SPACE not in p.piece.lstrip(SPACE)}
+        self.spelled = min(self.scores[i] for i in self.ids.values()) - 10
+        bytes_ = {int(p.piece[3:5], 16): i for i, p in enumerate(own.pieces) if p.type == p.BYTE}
+        self.space = np.array([bytes_[b] for b in SPACE.encode()], np.int32)
+        self.text = [p.piece.replace(SPACE, " ").encode() if p.type == p.NORMAL else b"" for p in own.pieces]
+        for b, i in bytes_.items():
+            self.text[i] = bytes([b])
         self.longest = max(map(len, self.ids))
-        line = "" if any("\n" in p for p in self.ids) else "\n"
-        #: No piece reaches from one unit into the next.
-        self.units = re.compile(f"{SPACE}*[^{SPACE}{line}]+|{SPACE}+" + (f"|{line}" if line else ""))
-        self.known: dict[str, bytes] = {}
-
-    def steps(self, text: str, at: int) -> Iterator[tuple[int, float, list[int]]]:
-        """Where the pieces that start at ``at`` end, their scores and ids."""
-        spelled = [self.bytes[b] for b in (SPACE if text[at] == PLAIN_SPACE else text[at]).encode("utf-8", "replace")]
-        yield at + 1, sum(self.scores[i] for i in spelled), spelled
+        #: No piece reaches from one unit, mostly a word, into the next.
+        self.units = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+
+    def steps(self, text: str, at: int) -> Iterator[tuple[int, float]]:
+        """Where the pieces that start at ``at`` end, and their scores."""
+        yield at + 1, self.spelled
         for end in range(at + 1, min(len(text), at + self.longest) + 1):
             if (i := self.ids.get(text[at:end])) is not None:
-                yield end, self.scores[i], [i]
-
-    def best(self, text: str) -> list[int]:
-        """The pieces of one unit."""
-        score, came = [0.0] + [WORST] * len(text), [(0, [])] * (len(text) + 1)
-        for at in range(len(text)):
-            for end, gain, ids in self.steps(text, at):
-                if score[at] + gain > score[end]:
-                    score[end], came[end] = score[at] + gain, (at, ids)
-        found, at = [], len(text)
-        while at:
-            at, ids = came[at]
-            found.append(ids)
-        return [i for ids in reversed(found) for i in ids]
+                yield end, self.scores[i]
 
     def encode(self, text: str) -> np.ndarray:
-        known, out = self.known, []
-        for unit in self.units.findall(marked(text)):
-            ids = known.get(unit)
-            if ids is None:
-                ids = np.array(self.best(unit), np.int32).tobytes()
-                if len(known) < REMEMBERED and len(unit) < 100:
-                    known[unit] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), np.int32)
+        """The ids of the best way through ``text``."""
+        if SPACE not in text:
+            return np.array(self.within.encode(text), np.int32)
+        parts = [np.array(self.within.encode(part), np.int32) for part in text.split(SPACE)]
+        return np.concatenate([parts[0], *(x for part in parts[1:] for x in (self.space, part))])
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")
@@ -101,16 +84,17 @@ class Pieces:
         text, n = marked(text), self.longest
         score = np.full((n, len(text) + n + 1), WORST)
         score[range(n), range(n)] = 0.0
-        # All ways meet wherever a unit ends, so what lies between the first and last such place counts the same for all.
+        # All ways meet wherever a unit ends. What lies between the first and last such place adds the same to all of them
+        # and is left out: it doesn't change which is best.
         cuts = [m.end() for m in self.units.finditer(text) if n <= m.end() <= size - n]
         skip = (cuts[0], cuts[-1]) if cuts else (size, size)
         at = 0
         while at < size:
             if at == skip[0]:
-                score[:, skip[1]] = score[:, at] + sum(self.scores[i] for i in self.encode(text[at : skip[1]].replace(SPACE, " ").replace(PLAIN_SPACE, SPACE)))
+                score[:, skip[1]] = score[:, at]
                 at = skip[1]
                 skip = (size, size)
-            for end, gain, _ in self.steps(text, at):
+            for end, gain in self.steps(text, at):
                 score[:, end] = np.maximum(score[:, end], score[:, at] + gain)
             at += 1
         return score[:, size : size + n]
@@ -148,12 +132,12 @@ def shared_model(spark: SparkSession, path: str) -> str:
 
 
 def encode_pieces(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """``doc_id, chunk, text, ids`` for every row of ``docs``: a row for each chunk of a text.
+    """``doc_id, chunk, text, ids, exact`` for every row of ``docs``: a row for each chunk of a text.
 
     ``model`` is a path to a SentencePiece model. ``text`` is the part of the text
     that ``ids`` encode; the parts in order are the whole text. White space counts
     as it is and characters without a piece are spelled in bytes, so decoding gives
-    the exact text. A null or empty text is one chunk without ids. Repeated rows
+    the exact text; ``exact`` says whether it did. A null or empty text is one chunk without ids. Repeated rows
     are encoded each. Other columns are not read.
     """
     name = shared_model(docs.sparkSession, model)
@@ -185,13 +169,14 @@ def encode_pieces(docs: DataFrame, model: str, chunk_chars: int = CHUNK_CHARS) -
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary(name)
         for batch in (b.slice(i, 128) for b in batches for i in range(0, b.num_rows, 128)):
-            ids = [pieces.encode(t) for t in batch.column(2).to_pylist()]
+            texts = batch.column(2).to_pylist()
+            ids = [pieces.encode(t) for t in texts]
+            exact = pa.array([pieces.decode(i.tolist()) == t for i, t in zip(ids, texts, strict=True)], pa.bool_())
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=["doc_id", "chunk", "text", "ids"])
-        pieces.known.clear()
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists, exact], names=["doc_id", "chunk", "text", "ids", "exact"])
 
-    return short.union(cut).mapInArrow(encode, "doc_id bigint, chunk int, text string, ids array<int>")
+    return short.union(cut).mapInArrow(encode, "doc_id bigint, chunk int, text string, ids array<int>, exact boolean")
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
@@ -212,8 +197,7 @@ def encoded_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     Without a path, the model is ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
     """
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    back = decode_pieces(encode_pieces(docs, model), model)
-    return back.select("doc_id", "chunk", F.size("ids").alias("n_ids"), "ids", (F.col("decoded") == F.col("text")).alias("exact"))
+    return encode_pieces(docs, model).select("doc_id", "chunk", F.size("ids").alias("n_ids"), "ids", "exact")
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
