@@ -37,6 +37,8 @@ BAND = 4
 TOLERANCE = 1e-5
 #: MinHash values compared before each look at that probability.
 LOOK = 16
+#: Texts whose n-grams are worked out together.
+TEXTS = 64
 #: Documents on either side of a tile.
 BLOCK = 256
 
@@ -92,7 +94,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     """doc_id, size (distinct n-grams), digest of the n-gram set, and MinHash values."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 64) for b in batches for i in range(0, b.num_rows, 64)):
+        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
             grams, starts = shingles(batch.column(1))
             sizes, digests = [], []
             for a, b in zip(starts, starts[1:]):
@@ -213,8 +215,11 @@ def verified(docs: DataFrame, classes: DataFrame, groups: DataFrame, threshold:
 
     @F.pandas_udf("binary")
     def gram_set(texts: pd.Series) -> pd.Series:
-        grams, starts = shingles(pa.array(texts, pa.string()))
-        return pd.Series([np.unique(grams[a:b]).tobytes() for a, b in zip(starts, starts[1:])])
+        sets = []
+        for i in range(0, len(texts), TEXTS):
+            grams, starts = shingles(pa.array(texts.iloc[i : i + TEXTS], pa.string()))
+            sets += [np.unique(grams[a:b]).tobytes() for a, b in zip(starts, starts[1:])]
+        return pd.Series(sets)
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.drop_duplicates("doc_id")
