@@ -150,7 +150,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 0) ->
         .select("*", F.explode(F.sequence(F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))).alias("block"))
         .select("source_no", "block", "doc_id", (first - F.col("start")).alias("first_word"), (F.least(edge + BLOCK_WORDS, end) - first).alias("n_words"))
     )
-    filled = slots.join(pieces, ["source_no", "block"]).select("shard", "slot", "pass", "doc_id", "first_word", "n_words")
+    # The few runs become many slots, which the planner can't foresee: without the hint it would broadcast them.
+    filled = slots.hint("merge").join(pieces, ["source_no", "block"]).select("shard", "slot", "pass", "doc_id", "first_word", "n_words")
     return sized.drop("blocks"), filled
 
 
