@@ -124,3 +124,9 @@ def test_components_match_union_find(spark):
     r = spark.createDataFrame([(u, i, 1) for u, i in pairs], "user_id string, item_id string, score int")
     got = {x.user_id: x.component for x in user_components(r).collect()}
     assert got == _components_by_hand(pairs)
+
+
+def test_long_chain_is_one_component(spark):
+    ratings = spark.createDataFrame([(f"{u + d:04}", f"i{u}") for u in range(500) for d in (0, 1)], "user_id string, item_id string")
+    found = user_components(ratings).collect()
+    assert len(found) == 501 and {r.component for r in found} == {"0000"}
