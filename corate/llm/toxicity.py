@@ -39,6 +39,11 @@ STEPS = 150
 WORDS = re.compile(r"[^\W\d_]+")
 
 
+def words_of(text: str) -> list[str]:
+    """The words of ``text`` in small letters, put into them all at once."""
+    return " ".join(WORDS.findall(text)).lower().split(" ")
+
+
 @dataclass(frozen=True)
 class Field:
     """Weights in favour of the toxic tag: of each sign (number 0: any other word) and, by tag before it, of a tag."""
@@ -50,17 +55,18 @@ class Field:
 
 def signs_of(texts: list[str], toxic: list[int]) -> dict[str, int]:
     """The words that mark toxic documents, numbered from 1."""
-    contexts: tuple[set, set] = (set(), set())
-    uses: tuple[Counter, Counter] = (Counter(), Counter())
+    contexts: set[tuple[str, str]] = set()
+    uses: Counter = Counter()
     holders: tuple[Counter, Counter] = (Counter(), Counter())
     for text, label in zip(texts, toxic, strict=True):
-        words = [w.lower() for w in WORDS.findall(text)]
-        contexts[label].update(zip(["", *words], words))
-        uses[label].update(words)
+        words = words_of(text)
+        if label:
+            contexts.update(zip(["", *words], words))
+            uses.update(words)
         holders[label].update(set(words))
     n_toxic, signs = sum(toxic), []
-    for word, n in Counter(word for _, word in contexts[1]).items():
-        independent = n * holders[1][word] / uses[1][word]
+    for word, n in Counter(word for _, word in contexts).items():
+        independent = n * holders[1][word] / uses[word]
         ratio = log((independent + 0.5) / (n_toxic + 1)) - log((holders[0][word] + 0.5) / (len(toxic) - n_toxic + 1))
         if independent >= max(LEAST_DOCS, LEAST_SHARE * n_toxic) and ratio >= LEAST_LOG_RATIO:
             signs.append(word)
@@ -89,23 +95,26 @@ def train(texts: list[str], toxic: list[int]) -> Field:
     signs = signs_of(texts, toxic)
     rows, tags = [], []
     for text, label in zip(texts, toxic, strict=True):
-        ids = np.array([0] * AROUND + [signs.get(w.lower(), 0) for w in WORDS.findall(text)] + [0] * AROUND)
+        ids = np.array([0] * AROUND + [signs.get(w, 0) for w in words_of(text)] + [0] * AROUND)
         for i in [AROUND, *np.flatnonzero(ids)]:
             rows.append(np.resize(ids[i - AROUND : i + AROUND + 1], 2 * AROUND + 1))
             tags.append((rows[-1] > 0) * label)
     word, moves = np.zeros(len(signs) + 1), np.zeros((2, 2))
     if not rows:
         return Field(signs, word - 5, moves)
-    x, y = np.array(rows), np.array(tags)
-    seen = np.bincount(x.ravel(), minlength=len(word))
-    told = np.bincount(x.ravel(), weights=y.ravel(), minlength=len(word))
-    steps = np.array([[((y[:, :-1] == a) & (y[:, 1:] == b)).sum() for b in (0, 1)] for a in (0, 1)])
+    # Most sequences hold no sign or a single one: equal ones are worked out once and count as often as they occur.
+    both, times = np.unique(np.hstack([rows, tags]), axis=0, return_counts=True)
+    x, y = np.hsplit(both, 2)
+    each = np.repeat(times, x.shape[1])
+    seen = np.bincount(x.ravel(), weights=each, minlength=len(word))
+    told = np.bincount(x.ravel(), weights=y.ravel() * each, minlength=len(word))
+    steps = np.array([[((y[:, :-1] == a) & (y[:, 1:] == b)).sum(1) @ times for b in (0, 1)] for a in (0, 1)])
     word = np.log((told + 0.5) / (seen - told + 0.5))
     for _ in range(STEPS):
         emit = np.stack([np.ones(x.shape), np.exp(word)[x]], axis=2)
         p, pairs = marginals(emit, np.exp(moves))
-        word = np.clip(word + (told - np.bincount(x.ravel(), weights=p[:, :, 1].ravel(), minlength=len(word)) - 0.01 * word) / (seen + 1), -12, 12)
-        moves = np.clip(moves + (steps - pairs.sum((0, 1))) / (steps.sum() + 1), -4, 4)
+        word = np.clip(word + (told - np.bincount(x.ravel(), weights=p[:, :, 1].ravel() * each, minlength=len(word)) - 0.01 * word) / (seen + 1), -12, 12)
+        moves = np.clip(moves + (steps - np.einsum("n,nlab->ab", times, pairs)) / (steps.sum() + 1), -4, 4)
     return Field(signs, word, moves)
 
 
@@ -128,12 +137,12 @@ class Tagger:
 
     def score(self, text: str) -> tuple[float, list[dict]]:
         """The highest marginal of a sign, 0 without signs, and the spans with their offsets."""
-        ids = [self.field.signs.get(w.lower(), 0) for w in WORDS.findall(text)]
-        at = [i for i, x in enumerate(ids) if x]
+        words, signs = words_of(text), self.field.signs
+        at = [i for i, w in enumerate(words) if w in signs]
         if not at:
             return 0.0, []
-        gaps = [min(b - a - 1, self.LONGEST) for a, b in zip([-1, *at], [*at, len(ids)])]
-        emit = [np.array([1.0, np.exp(self.field.word[ids[i]])]) for i in at]
+        gaps = [min(b - a - 1, self.LONGEST) for a, b in zip([-1, *at], [*at, len(words)])]
+        emit = [np.array([1.0, np.exp(self.field.word[signs[words[i]]])]) for i in at]
         forward, message = [], np.ones(2) @ self.powers[gaps[0]]
         for i, e in enumerate(emit):
             message = (message if i == 0 and gaps[0] == 0 else message @ self.moves) * e
