@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # point, an optional exponent, an optional f/F/d/D suffix, optional white
 # space.  Group 1 is the number without white space or suffix.
 SCORE_PATTERN = (
-    r"^[\x00-\x20]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[fFdD]?[\x00-\x20]*$"
+    r"^[\x00-\x20]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[fFdD]?[\x00-\x20]*\z"
 )
 
 

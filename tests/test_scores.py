@@ -28,6 +28,7 @@ CASES = [
     ("1e20", None),
     ("2147483647", None),
     ("7,5", None),
+    ("8\x85", None),
     ("٣", None),
     ("0x10", None),
     ("8ff", None),
