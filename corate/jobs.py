@@ -107,6 +107,11 @@ def replayed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.replayed_messages(_table(spark, tables_dir, "rating_messages"))
 
 
+def late_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user and item whose current rating was sent before another one that had already arrived."""
+    return audit.late_overwrites(_table(spark, tables_dir, "rating_messages"))
+
+
 # Similarity.
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corate.sources.messages import RATING_LOG_SQL, decoded_messages
+
 
 def replayed_messages(messages: DataFrame) -> DataFrame:
     """``seq, copies, identical`` for every ``seq`` that occurs in two or more rows.
@@ -26,7 +28,37 @@ def replayed_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def late_overwrites(messages: DataFrame) -> DataFrame:
+    """Current ratings that a late message decided: it arrived last, but a newer one had been sent.
+
+    ``messages`` has ``seq``, ``value`` and ``produced_at``; invalid ones don't
+    count. Of messages sent at the same time the last to arrive is the newest.
+    Both are found in one partially aggregated shuffle on user and item.
+    """
+    valid = decoded_messages(messages.select("seq", "value", "produced_at")).where(F.col("reason").isNull())
+    found = valid.groupBy("user_id", "item_id").agg(
+        F.max(F.struct("seq", "produced_at", "score_text")).alias("current"),
+        F.max(F.struct("produced_at", "seq", "score_text")).alias("newest"),
+    )
+    return found.where(F.col("newest.produced_at") > F.col("current.produced_at")).select(
+        "user_id", "item_id",
+        F.col("current.score_text").alias("current_text"), F.col("newest.score_text").alias("newest_text"),
+        F.col("current.produced_at").alias("current_produced_at"), F.col("newest.produced_at").alias("newest_produced_at"),
+    )
+
+
 # Reference SQL (DuckDB) over the table rating_messages.
+LATE_OVERWRITES_SQL = f"""
+SELECT * FROM (
+  SELECT user_id, item_id,
+         first(score_text ORDER BY seq DESC) AS current_text,
+         first(score_text ORDER BY produced_at DESC, seq DESC) AS newest_text,
+         first(produced_at ORDER BY seq DESC) AS current_produced_at, max(produced_at) AS newest_produced_at
+  FROM ({RATING_LOG_SQL}) log JOIN (SELECT DISTINCT seq, produced_at AT TIME ZONE 'UTC' AS produced_at FROM rating_messages) sent USING (seq)
+  GROUP BY user_id, item_id)
+WHERE newest_produced_at > current_produced_at
+"""
+
 REPLAYED_MESSAGES_SQL = """
 SELECT seq, count(*)::BIGINT AS copies, count(DISTINCT {'value': value, 'produced_at': produced_at}) = 1 AS identical
 FROM rating_messages GROUP BY seq HAVING count(*) > 1

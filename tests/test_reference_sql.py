@@ -20,6 +20,7 @@ CASES = {
     "user_activity": ratings.USER_ACTIVITY_SQL,
     "ratings_by_user": ratings.RATINGS_BY_USER_SQL,
     "replayed_messages": audit.REPLAYED_MESSAGES_SQL,
+    "late_overwrites": audit.LATE_OVERWRITES_SQL,
     "neighbors_nested": similarity.NEIGHBORS_NESTED_SQL,
     "item_rater_counts": ratings.ITEM_RATER_COUNTS_SQL,
     "corating_pairs": similarity.corating_pairs_sql(T),
