@@ -40,8 +40,8 @@ WORDS = re.compile(r"[^\W\d_]+")
 
 
 def words_of(text: str) -> list[str]:
-    """The words of ``text`` in small letters, put into them all at once."""
-    return " ".join(WORDS.findall(text)).lower().split(" ")
+    """The words of ``text`` in small letters; none for a text without letters."""
+    return " ".join(WORDS.findall(text)).lower().split()
 
 
 @dataclass(frozen=True)
