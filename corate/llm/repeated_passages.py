@@ -1,22 +1,26 @@
-"""Removal of passages that repeat across documents, by hashing lines.
-
-Texts are cut into units: lines, and within them sentences, so that a passage
-set into a longer line is found as well. Units that are equal but for case and
-white space form a group, of which the earliest stays: the one with the smallest
-document id, and in a document the first. All others are removed, and the
-offsets they had in the original text are kept.
+"""Removal of passages that repeat across documents, by hashing runs of sentences.
+
+Texts are cut into lines, and these into sentences. A unit is a sentence with
+enough words, or a shorter one with as many neighbours before or after it as it
+takes. Together these units cover every row of whole sentences, and so every
+line, that has enough words and repeats, whatever stands around it. Units that
+are equal but for case and white space form a group, of which the earliest
+stays: the one with the smallest document id, and in a document the first. All
+others are removed, and the offsets they had in the original text are kept.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corate.llm.texts import table
@@ -27,6 +31,23 @@ LEAST_WORDS = 6
 UNIT = re.compile(r"[^\n.!?]*(?:[.!?](?![\s]|$)[^\n.!?]*)*[.!?]*")
 
 
+def runs(sizes: list[int], least_words: int) -> set[tuple[int, int]]:
+    """The shortest runs with enough words that begin or end with each sentence: its first one, and the one after it.
+
+    ``sizes`` are the numbers of words in the sentences, none of them 0.
+    """
+    before, found = [0, *accumulate(sizes)], set()
+    for i, size in enumerate(sizes):
+        if size >= least_words:
+            found.add((i, i + 1))
+            continue
+        if before[i] + least_words <= before[-1]:
+            found.add((i, bisect_left(before, before[i] + least_words)))
+        if before[i + 1] >= least_words:
+            found.add((bisect_right(before, before[i + 1] - least_words) - 1, i + 1))
+    return found
+
+
 def units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """doc_id, start, end and a 128-bit digest (high, low) of every unit with enough words."""
 
@@ -34,11 +55,11 @@ def units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
         for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             rows, digests = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                for m in UNIT.finditer(text):
-                    words = m.group().lower().split()
-                    if len(words) >= least_words:
-                        rows.append((doc_id, m.start(), m.end()))
-                        digests.append(xxhash.xxh3_128_digest(" ".join(words)))
+                sentences = [(*m.span(), words) for m in UNIT.finditer(text) if (words := m.group().lower().split())]
+                bare = [" ".join(words) for _, _, words in sentences]
+                for i, after in runs([len(words) for _, _, words in sentences], least_words):
+                    rows.append((doc_id, sentences[i][0], sentences[after - 1][1]))
+                    digests.append(xxhash.xxh3_128_digest(" ".join(bare[i:after])))
             ids = np.array(rows, np.int64).reshape(-1, 3)
             digest = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*ids.T, *digest.T)], names=["doc_id", "start", "end", "high", "low"])
@@ -50,16 +71,22 @@ def units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
 def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Every span to remove, and the one that stays for it: doc_id, start, end, kept_doc_id, kept_start.
 
-    Offsets are code points of the original text. Null and empty texts have no
-    spans, rows without an id are left out, and rows repeated under one id are
-    one document. Only ``doc_id`` and ``text`` are read.
+    Offsets are code points of the original text, and spans don't overlap. Of a
+    unit that begins within another, the span is the rest, and ``kept_start`` is
+    where the whole unit stays. Null and empty texts have no spans, rows without
+    an id are left out, and rows repeated under one id are one document. Only
+    ``doc_id`` and ``text`` are read.
     """
     found = checkpointed(units(docs, least_words))
     place = F.struct("doc_id", "start")
-    groups = found.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
-    return found.join(groups, ["high", "low"]).where(place > F.col("first")).select(
-        "doc_id", "start", "end", F.col("first.doc_id").alias("kept_doc_id"), F.col("first.start").alias("kept_start")
-    ).dropDuplicates(["doc_id", "start"])
+    groups = found.groupBy("high", "low").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.max(place).alias("last"))
+    groups = groups.where(F.struct("first.doc_id", "first.start") < F.col("last")).drop("last")
+    # A unit that overlaps the first of its group stays, or text that repeats itself would lose part of that first one.
+    later = found.join(groups, ["high", "low"]).where(place >= F.struct("first.doc_id", "first.end"))
+    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    return later.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0))).where("end > covered").select(
+        "doc_id", F.greatest("start", "covered").alias("start"), "end", F.col("first.doc_id").alias("kept_doc_id"), F.col("first.start").alias("kept_start")
+    )
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -81,5 +108,5 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All repeated lines and sentences of the documents."""
+    """All repeated lines and runs of sentences of the documents."""
     return repeated_spans(table(spark, tables_dir, "documents"))

@@ -70,6 +70,14 @@ def test_repeated_passages(spark):
     assert {r.doc_id: r.text for r in repeated_passages.remove_spans(docs, spans).collect()}[1] == " Short one."
 
 
+def test_repeated_short_sentences(spark):
+    line = "We came. We saw it. Then we left. It rained."
+    texts = [line, f"Other words.\n{line}", f"Who knows? {line} Nobody.", "Go on. " * 9, "It rained. Nobody."]
+    docs = docs_of(spark, texts)
+    left = {r.doc_id: r.text for r in repeated_passages.remove_spans(docs, repeated_passages.repeated_spans(docs)).collect()}
+    assert [left[i].strip() for i in range(5)] == [line, "Other words.", "Who knows? Nobody.", "Go on. Go on. Go on.", texts[4]]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     assert mixing.target_sizes([10, 10, 980], [1, 1, 1]) == [30.0, 30.0, 940.0]
     docs = docs_of(spark, [prose(i, 200) for i in range(60)] + ODD[:4], lambda i: (None, "a", "b")[i % 3])
