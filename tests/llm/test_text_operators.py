@@ -147,3 +147,13 @@ def test_attention_gradients():
         array[at] -= 2e-5
         assert (above - loss()) / 2e-5 == pytest.approx(gradient[at], abs=1e-6)
         array[at] += 1e-5
+
+
+def test_rare_words_keep_their_frequency(spark, monkeypatch):
+    docs = docs_of(spark, [f"{prose(i % 3, 30)} {prose(i, 5)}" for i in range(12)] + ODD[:5])
+    monkeypatch.setattr(language_model, "STEPS", 3)
+    scores = lambda: {r.doc_id: (r.n_known, r.base_score, r.score) for r in language_model.score_texts(docs, docs.where("doc_id > 2"), MODEL).collect()}
+    all_common = scores()
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 4)
+    few_common = scores()
+    assert all(few_common[i] == pytest.approx(all_common[i], rel=1e-5) for i in all_common)
