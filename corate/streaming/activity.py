@@ -1,14 +1,14 @@
 """User activity kept current while messages are ingested.
 
-Two ways, both appending one version per touched user after each trigger;
-reading resolves the latest version per user and leaves out users whose
-activity fell to zero (every current text invalid):
+Two ways, both appending one row per touched user after each trigger; reading
+leaves out users whose activity fell to zero (every current text invalid):
 
-* :func:`live_activity` keeps keyed streaming state per user (item -> newest
-  seq and validity), so a trigger's work depends only on its own messages;
+* :func:`live_activity` keeps keyed streaming state per user and item (newest
+  seq and validity) and appends by how much each user's activity changed, so a
+  trigger's work depends only on its own messages;
 * :func:`activity_updater` is a hook for the ingest command that recounts
   the touched users from the store's current cells (simple, but each trigger
-  reads the store's score family).
+  reads the store's score family), of which the latest version counts.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from corate.sources.messages import decoded_messages
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-ACTIVITY_VERSIONS_SCHEMA = "user_id string, activity bigint, version bigint"
+ACTIVITY_VERSIONS_SCHEMA = "user_id string, activity bigint, change bigint, version bigint"
 
 
 def activity_updater(store: CellTable, path: str):
@@ -54,76 +54,81 @@ def activity_updater(store: CellTable, path: str):
 
 
 def current_activity(spark: SparkSession, path: str) -> DataFrame:
-    """``user_id, activity`` as of the latest version, users at zero left out."""
+    """``user_id, activity`` as of the latest recount, or else the sum of all changes, users at zero left out.
+
+    A trigger that ran twice has appended equal changes twice; they count once.
+    """
     versions = spark.read.schema(ACTIVITY_VERSIONS_SCHEMA).parquet(path)
-    latest = versions.groupBy("user_id").agg(F.max_by("activity", "version").alias("activity"))
+    once = versions.groupBy("user_id", "version").agg(F.max("activity").alias("activity"), F.max("change").alias("change"))
+    latest = once.groupBy("user_id").agg(F.coalesce(F.max_by("activity", "version"), F.sum("change")).alias("activity"))
     return latest.where(F.col("activity") > 0)
 
 
-def _user_activity_processor() -> StatefulProcessor:
+def _rating_validity_processor() -> StatefulProcessor:
     """The keyed function of :func:`live_activity`.
 
     The class is made here, not at module level, so that it is shipped to
     the Python workers by value and the workers need not import this package.
     """
 
-    class UserActivity(StatefulProcessor):
-        """Keyed by user: item -> (seq, valid) of the newest message seen, and the valid count."""
+    class RatingValidity(StatefulProcessor):
+        """Keyed by user and item: seq and validity of the newest message seen."""
 
         def init(self, handle: StatefulProcessorHandle) -> None:
-            self.items = handle.getMapState("items", "item_id string", "seq long, valid boolean")
-            self.count = handle.getValueState("count", "activity long")
+            self.newest = handle.getValueState("newest", "seq long, valid boolean")
 
         def handleInputRows(self, key, rows, timerValues=None):
-            batch = pd.concat(list(rows)).sort_values("seq").drop_duplicates("item_id", keep="last")
-            count = self.count.get()[0] if self.count.exists() else 0
-            for item, seq, valid in zip(batch["item_id"], batch["seq"], batch["valid"]):
-                previous = self.items.getValue((item,))
-                if previous is not None and previous[0] >= seq:
-                    continue
-                count += int(bool(valid)) - (int(bool(previous[1])) if previous is not None else 0)
-                self.items.updateValue((item,), (int(seq), bool(valid)))
-            self.count.update((count,))
-            yield pd.DataFrame({"user_id": [key[0]], "activity": [count]})
+            before = self.newest.get()
+            newest = before
+            for part in rows:
+                last = part.loc[part["seq"].idxmax()]
+                if newest is None or last["seq"] > newest[0]:
+                    newest = (int(last["seq"]), bool(last["valid"]))
+            if newest is not before:
+                self.newest.update(newest)
+            change = int(newest[1]) - (int(before[1]) if before is not None else 0)
+            if change:
+                yield pd.DataFrame({"user_id": [key[0]], "change": [change]})
 
         def close(self) -> None:
             pass
 
-    return UserActivity()
+    return RatingValidity()
 
 
 def live_activity(messages: DataFrame, path: str, checkpoint: str) -> None:
     """Drain a message stream, keeping each user's activity current in ``path`` after every trigger.
 
-    The state is keyed by user in the streaming state store (RocksDB, which
-    the session is switched to): for each item the newest ``seq`` seen and
-    whether its text is a usable score, plus the user's count.  A trigger
-    touches only the users and items in it, whatever the size of the history;
-    an older or replayed message changes nothing, and an invalid overwrite
-    lowers the count until a valid text arrives.  Validity is computed on the
-    JVM side; the keyed function only compares seqs.  Each trigger appends
-    the changed users' counts as a new version (read with
-    :func:`current_activity`, which leaves out users at zero).
+    The state is keyed by user and item in the streaming state store (RocksDB,
+    which the session is switched to): the newest ``seq`` seen and whether its
+    text is a usable score.  So the work for a user with very many messages is
+    shared by all tasks.  A trigger touches only the users and items in it,
+    whatever the size of the history; an older or replayed message changes
+    nothing, and an invalid overwrite lowers the count until a valid text
+    arrives.  Validity is computed on the JVM side; the keyed function only
+    compares seqs and gives changes of 1 or -1, which are summed by user.
+    Each trigger appends these sums under its number (read with
+    :func:`current_activity`, which leaves out users at zero), so ``path``
+    and ``checkpoint`` belong together: a new checkpoint needs a new path.
     """
     spark = messages.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     valid = decoded_messages(messages).where(F.col("reason").isNull()).select(
         "user_id", "item_id", "seq", score_value("score_text").isNotNull().alias("valid")
     )
-    counts = valid.groupBy("user_id").transformWithStateInPandas(
-        statefulProcessor=_user_activity_processor(),
-        outputStructType="user_id string, activity long",
+    changes = valid.groupBy("user_id", "item_id").transformWithStateInPandas(
+        statefulProcessor=_rating_validity_processor(),
+        outputStructType="user_id string, change long",
         outputMode="Update",
         timeMode="None",
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("user_id", "activity", F.lit(time.time_ns()).cast("bigint").alias("version")).write.mode(
-            "append"
-        ).parquet(path)
+        summed = batch.groupBy("user_id").agg(F.sum("change").alias("change"))
+        summed.withColumn("version", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
     query = (
-        counts.writeStream.outputMode("update")
+        changes.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
