@@ -157,6 +157,19 @@ def test_approx_with_sampling_is_bounded(small_ratings):
     assert all(r.user_id != r.neighbor_id for r in rows)
 
 
+def test_approx_relevance_is_exact_for_proposed_pairs(spark):
+    from corate.operators.approx import approx_similar_users_all
+
+    rows = [(f"u{u:02}", f"m{i}", (u * 7 + i * 3) % 10) for u in range(40) for i in range(6) if (u + i) % 4]
+    rows += [(f"u{u:02}", f"own{u // 2}", 5) for u in range(40)]
+    ratings = spark.createDataFrame(rows, "user_id string, item_id string, score int")
+    exact = {(r.user_id, r.neighbor_id): r.relevance for r in S.all_pairs_relevance(ratings).collect()}
+    for hot in (100_000, 10):
+        got = approx_similar_users_all(ratings, max_raters=5, hot_raters=hot).collect()
+        assert len(got) == 40 * 5
+        assert all(r.relevance == exact[r.user_id, r.neighbor_id] for r in got)
+
+
 def _brute_force_top(rows, k=5, max_rating=10):
     import pandas as pd
 
