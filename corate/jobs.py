@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corate.functions.similarity import MAX_RATING, TOP_K
-from corate.operators import approx, audit, components, graph, ratings, similarity
+from corate.operators import approx, audit, components, core, graph, ratings, recommend, similarity, timeline
 from corate.operators.ratings import DROP
 from corate.plans import analyse as analyse_plan
 from corate.session import checkpointed, fresh_dir
 from corate.sources import cells as cellstore
 from corate.sources import sinks
-from corate.sources.messages import read_messages, rating_log, split_rating_log
+from corate.sources.messages import read_messages, rating_log, split_rating_log, spread
+from corate.sources.topics import topic_messages
 
 # The user the single-target jobs ask about.
 TARGET_USER = "1"
@@ -72,6 +73,12 @@ def latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ratings(spark, tables_dir)
 
 
+def topic_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current rating per (user, item) by the records of a broker topic, in the order of its clock."""
+    records = topic_messages(spread(_table(spark, tables_dir, "topic_records")))
+    return ratings.latest_ratings(rating_log(records, on_invalid=DROP), on_invalid=DROP)
+
+
 def ratings_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per user: its current (item_id, score) list in byte order of item id."""
     return ratings.ratings_by_user(_ratings(spark, tables_dir))
@@ -112,6 +119,21 @@ def late_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.late_overwrites(_table(spark, tables_dir, "rating_messages"))
 
 
+def raters_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users rated each item on each day, in each month and in all."""
+    return timeline.raters_by_period(spread(_table(spark, tables_dir, "rating_messages")))
+
+
+def rating_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each user's bursts of messages began and ended, and how many messages they had."""
+    return timeline.rating_sessions(spread(_table(spark, tables_dir, "rating_messages")))
+
+
+def rating_core(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current ratings among users and items that all have five or more of them."""
+    return core.rating_core(_ratings(spark, tables_dir))
+
+
 # Similarity.
 
 
@@ -188,6 +210,18 @@ def approx_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_rating_counts(_log(spark, tables_dir))
 
 
+def recommend_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten items for every user that their most similar users rate highly and they haven't rated."""
+    r = _ratings_once(spark, tables_dir)
+    return recommend.recommend_items(r, similarity.similar_users_all(r, TOP_K))
+
+
+def recommendation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many recommendations from the first half of the log users went on to rate."""
+    cut = recommend.middle_seq(_table(spark, tables_dir, "rating_messages"))
+    return recommend.backtest(_log(spark, tables_dir), cut)
+
+
 def user_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's connected component through shared items, named by its smallest user id."""
     return components.user_components(_ratings(spark, tables_dir))
@@ -283,6 +317,14 @@ def cell_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cellstore.lookup_cells(requests, _score_cells(spark, tables_dir), cellstore.SCORE_TABLE)
 
 
+def cells_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The score text that the store held for each message's user and item when it arrived."""
+    log = cellstore.cells_from_log(_log(spark, tables_dir)).drop("value").distinct()
+    cells = cellstore.family_cells(_score_cells(spark, tables_dir), cellstore.SCORE_FAMILY)
+    found = cellstore.cells_as_of(log, cells)
+    return found.select("seq", F.col("row_key").alias("user_id"), F.col("qualifier").alias("item_id"), "value", "version_seq")
+
+
 def store_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings from the stored score cells: current version per cell, invalid text dropped."""
     return analyse_plan.store_ratings(_score_cells(spark, tables_dir), on_invalid=DROP)

@@ -28,6 +28,17 @@ def replayed_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def changed_rows(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+    """The keys that were added, lost or given other content between two states of a table.
+
+    ``key`` is unique in both and never null; every other column is content.
+    """
+    content = [c for c in before.columns if c not in key]
+    side = lambda df, name: df.select(*key, F.struct(F.lit(True).alias("present"), *content).alias(name))
+    both = side(before, "_before").join(side(after, "_after"), key, "full")
+    return both.where(~F.col("_before").eqNullSafe(F.col("_after"))).select(*key)
+
+
 def late_overwrites(messages: DataFrame) -> DataFrame:
     """Current ratings that a late message decided: it arrived last, but a newer one had been sent.
 

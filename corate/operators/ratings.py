@@ -103,13 +103,19 @@ SELECT user_id, item_id, seq, score_text, {score_sql('score_text')} AS score
 FROM ({RATING_LOG_SQL}) log
 """
 
-LATEST_RATINGS_SQL = f"""
+
+def latest_ratings_sql(condition: str = "true") -> str:
+    """The current ratings by the messages that meet ``condition`` alone."""
+    return f"""
 SELECT user_id, item_id, score FROM (
   SELECT user_id, item_id, {score_sql('arg_max(score_text, seq)')} AS score
-  FROM ({RATING_LOG_SQL}) log GROUP BY user_id, item_id
+  FROM ({RATING_LOG_SQL}) log WHERE {condition} GROUP BY user_id, item_id
 ) WHERE score IS NOT NULL
 """
 
+
+LATEST_RATINGS_SQL = latest_ratings_sql()
+
 USER_ACTIVITY_SQL = f"SELECT user_id, count(*)::BIGINT AS activity FROM ({LATEST_RATINGS_SQL}) r GROUP BY user_id"
 
 ITEM_RATER_COUNTS_SQL = f"SELECT item_id, count(*)::BIGINT AS raters FROM ({LATEST_RATINGS_SQL}) r GROUP BY item_id"

@@ -42,9 +42,6 @@ _TOP_COLUMNS = ["user_id", "neighbor_id", "relevance", "rank"]
 # Bits of a packed (user, neighbor) key given to the neighbor number.
 _PAIR_BITS = 31
 
-# Block keys per block count; they depend only on Spark's hash function.
-_BLOCK_KEYS: dict[int, list[int]] = {}
-
 
 def corated_subgraph(ratings: DataFrame, target: str) -> DataFrame:
     """The ratings of the items ``target`` rates, the target's own included."""
@@ -108,29 +105,6 @@ def similar_users(ratings: DataFrame, target: str, k: int = TOP_K, max_rating: i
     return best.select("neighbor_id", "relevance", F.row_number().over(w).alias("rank"))
 
 
-def block_keys(spark, blocks: int) -> list[int]:
-    """One int key per block such that hash partitioning into ``blocks`` parts is one to one.
-
-    Spark hash-partitions a key ``k`` into ``pmod(hash(k), n)``.  Small ints
-    collide (8 ints fill only 5 of 8 partitions), which would give some
-    tasks two blocks.  The smallest int landing in each partition is found
-    by a small job over ``64 * blocks`` candidates.
-    """
-    if blocks in _BLOCK_KEYS:
-        return _BLOCK_KEYS[blocks]
-    candidates = spark.range(0, 64 * blocks).select(F.col("id").cast("int").alias("k"))
-    found = (
-        candidates.groupBy(F.pmod(F.hash("k"), F.lit(blocks)).alias("p"))
-        .agg(F.min("k").alias("k"))
-        .collect()
-    )
-    keys = dict((row["p"], row["k"]) for row in found)
-    if len(keys) != blocks:
-        raise RuntimeError(f"no key found for some of {blocks} partitions")
-    _BLOCK_KEYS[blocks] = [keys[p] for p in range(blocks)]
-    return _BLOCK_KEYS[blocks]
-
-
 def _grid(blocks: int) -> tuple[int, int]:
     """``(user rows, chunk columns)`` of the block grid used for hot items."""
     columns = max(1, math.isqrt(blocks))
@@ -224,7 +198,8 @@ def encode_for_pairs(
         F.pmod(F.xxhash64("vid", F.lit("row")), F.lit(rows)).cast("int").alias("_urow"),
         F.pmod(F.xxhash64("vid", F.lit("column")), F.lit(columns)).cast("int").alias("_chunk"),
     )
-    return PairInput(encoded, users.select("vid", "user_id"), packed, has_hot, has_split)
+    # The pair plan reads the narrow table several times, the joins on text keys run once.
+    return PairInput(checkpointed(encoded), users.select("vid", "user_id"), packed, has_hot, has_split)
 
 
 def decode_users(top: DataFrame, users: DataFrame, cols: list[str]) -> DataFrame:
@@ -258,7 +233,7 @@ def block_pair_sums(
     item's pairs are spread over a grid of blocks, rows by user and columns
     by rater chunk: a rating goes to every column of its user's row, a rater
     to every row of its column, and a pair meets once, so no block reads all
-    of a hot item's raters.  The output is hash-partitioned by
+    of a hot item's raters.  The output is partitioned by
     ``block``.  With ``packed`` (user numbers below 2**31) the pair is summed
     under one bigint key, which hashes faster than two.  With ``weight`` (a
     column of ``everyone``) each agreement counts that many times and the
@@ -266,21 +241,17 @@ def block_pair_sums(
     """
     spark = local.sparkSession
     _keep_block_partitioning(spark)
-    keys = F.array(*[F.lit(k) for k in block_keys(spark, blocks)])
     rows, columns = _grid(blocks)
 
-    def block_key(index):
-        return F.element_at(keys, index + 1)
-
     cols = ["user_id", "item_id", "score", "split"]
     # Ratings of ordinary items sit in their user's block.
-    regular = (local.where(~F.col("_hot")) if has_hot else local).select(*cols, block_key(F.col("_index")).alias("block"))
+    regular = (local.where(~F.col("_hot")) if has_hot else local).select(*cols, F.col("_index").alias("block"))
     # A rating of a hot item goes to every chunk column of its user's grid row.
     spread_out = local.where(F.col("_hot")).select(
         *cols, "_urow", F.explode(F.sequence(F.lit(0), F.lit(columns - 1))).alias("_col")
     )
-    on_grid = spread_out.select(*cols, block_key(F.col("_urow") * columns + F.col("_col")).alias("block"))
-    local = (regular.unionByName(on_grid) if has_hot else regular).repartition(blocks, "block")
+    on_grid = spread_out.select(*cols, (F.col("_urow") * columns + F.col("_col")).alias("block"))
+    local = (regular.unionByName(on_grid) if has_hot else regular).repartitionById(blocks, F.col("block"))
 
     raters = everyone.select(
         "item_id",
@@ -300,8 +271,8 @@ def block_pair_sums(
     hot_spread = raters.where(F.col("_hot")).select(
         *copied_cols, "_chunk", F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("_row")
     )
-    hot_copies = hot_spread.select(*copied_cols, block_key(F.col("_row") * columns + F.col("_chunk")).alias("block"))
-    copies = (copied.unionByName(hot_copies) if has_hot else copied).repartition(blocks, "block")
+    hot_copies = hot_spread.select(*copied_cols, (F.col("_row") * columns + F.col("_chunk")).alias("block"))
+    copies = (copied.unionByName(hot_copies) if has_hot else copied).repartitionById(blocks, F.col("block"))
     pairs = local.join(copies, ["block", "item_id"]).where(F.col("user_id") != F.col("neighbor_id"))
     agreement = rating_agreement("score", "neighbor_score", max_rating)
     agreement = F.sum(agreement * F.col("_weight") if weight else agreement.cast("bigint")).alias("relevance")
@@ -321,7 +292,7 @@ def block_pair_sums(
 def _keep_block_partitioning(spark) -> None:
     """Let the block join run on the block partitioning alone.
 
-    Both join sides are hash-partitioned by ``block`` only, a subset of the
+    Both join sides are partitioned by ``block`` only, a subset of the
     join keys ``(block, item_id)``.  By default Spark re-shuffles such sides
     on all join keys (``spark.sql.requireAllClusterKeysForCoPartition``),
     which would leave the pairs partitioned by item and force a shuffle of
@@ -449,24 +420,31 @@ def neighbors_json_lists(ratings: DataFrame, top: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over the table rating_messages.
-_PAIRS_SQL = f"""
+
+def all_pairs_sql(ratings_sql: str) -> str:
+    return f"""
 SELECT a.user_id, b.user_id AS neighbor_id,
        CAST(sum({MAX_RATING} - abs(a.score - b.score)) AS BIGINT) AS relevance
-FROM ({LATEST_RATINGS_SQL}) a JOIN ({LATEST_RATINGS_SQL}) b
+FROM ({ratings_sql}) a JOIN ({ratings_sql}) b
   ON a.item_id = b.item_id AND a.user_id <> b.user_id
 GROUP BY a.user_id, b.user_id
 """
 
-ALL_PAIRS_RELEVANCE_SQL = _PAIRS_SQL
 
-SIMILAR_USERS_ALL_SQL = f"""
+def similar_users_all_sql(ratings_sql: str) -> str:
+    return f"""
 SELECT user_id, neighbor_id, relevance, rank FROM (
   SELECT user_id, neighbor_id, relevance,
          CAST(row_number() OVER (PARTITION BY user_id ORDER BY relevance DESC, neighbor_id) AS INT) AS rank
-  FROM ({_PAIRS_SQL}) p
+  FROM ({all_pairs_sql(ratings_sql)}) p
 ) WHERE rank <= {TOP_K}
 """
 
+
+ALL_PAIRS_RELEVANCE_SQL = all_pairs_sql(LATEST_RATINGS_SQL)
+
+SIMILAR_USERS_ALL_SQL = similar_users_all_sql(LATEST_RATINGS_SQL)
+
 NEIGHBORS_JSON_SQL = f"""
 SELECT u.user_id,
        coalesce(to_json(list({{'id': t.neighbor_id, 'relevance': t.relevance}} ORDER BY t.rank)

@@ -13,6 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Keeps the state of streams on disk instead of in the executors' memory.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up if the session has none.
 
@@ -45,12 +49,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def build_session(app_name: str = "corate", master: str | None = None) -> SparkSession:
-    """A session with adaptive execution and skew-join handling on."""
+    """A session with adaptive execution, skew-join handling and stream state on disk."""
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.requireAllClusterKeysForCoPartition", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )

@@ -16,9 +16,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from corate.sources.messages import RATING_LOG_SQL
 
@@ -35,17 +34,6 @@ NEIGHBORS_QUALIFIER = "neighbors"
 CELL_COLUMNS = ("row_key", "family", "qualifier", "value", "seq")
 CELL_KEY = ("row_key", "family", "qualifier")
 
-CELL_SCHEMA = T.StructType(
-    [
-        T.StructField("row_key", T.StringType()),
-        T.StructField("family", T.StringType()),
-        T.StructField("qualifier", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("seq", T.LongType()),
-    ]
-)
-
-
 def cells_from_log(log: DataFrame, family: str = SCORE_FAMILY) -> DataFrame:
     """Rating log rows as score cells: ``(user_id, family, item_id, score_text, seq)``."""
     return log.select(
@@ -53,7 +41,7 @@ def cells_from_log(log: DataFrame, family: str = SCORE_FAMILY) -> DataFrame:
         F.lit(family).alias("family"),
         F.col("item_id").alias("qualifier"),
         F.col("score_text").alias("value"),
-        F.col("seq").cast("bigint").alias("seq"),
+        "seq",
     )
 
 
@@ -108,12 +96,58 @@ def lookup_cells(requests: DataFrame, cells: DataFrame, table_name: str) -> Data
     )
 
 
+#: Parts into which the span of seq is cut when versions are looked up as of a message.
+AS_OF_PARTS = 64
+
+
+def cells_as_of(requests: DataFrame, cells: DataFrame, parts: int = AS_OF_PARTS) -> DataFrame:
+    """``requests`` with ``value`` and ``version_seq``: the version of the cell before the request's ``seq``.
+
+    ``requests`` has ``row_key, family, qualifier, seq`` and other columns of its
+    own.  Without an earlier version ``value`` is ``''`` and ``version_seq`` null.
+
+    Versions and requests are sorted together, never paired.  The span of seq is
+    cut into ``parts``: within a part each request takes the last version before it,
+    or else the last one of the parts before.  So a cell with very many versions or
+    requests is shared by several tasks.
+    """
+    version = F.struct(F.col("seq").alias("version_seq"), F.col("value").alias("value"))
+    own = [c for c in requests.columns if c not in (*CELL_KEY, "seq")]
+    asked = requests.select(*CELL_KEY, "seq", F.struct(F.lit(True).alias("asks"), *own).alias("request"))
+    rows = cells.select(*CELL_KEY, "seq", version.alias("version")).unionByName(asked, allowMissingColumns=True)
+    span = cells.agg(F.min("seq").alias("least"), F.max("seq").alias("most")).first()
+    width = max(1, ((span["most"] or 0) - (span["least"] or 0)) // parts + 1)
+    # Requests come before versions of the same seq, which they must not see.
+    part = F.greatest(F.lit(-1), F.least(F.lit(parts), F.floor((F.col("seq") - F.lit(span["least"] or 0)) / width)))
+    rows = rows.withColumn("part", part)
+    in_order = Window.partitionBy(*CELL_KEY, "part").orderBy("seq", F.col("version").isNotNull())
+    rows = rows.withColumn("found", F.last("version", ignorenulls=True).over(in_order))
+    lasts = rows.groupBy(*CELL_KEY, "part").agg(F.max("version").alias("last"))
+    before = Window.partitionBy(*CELL_KEY).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = lasts.select(*CELL_KEY, "part", F.last("last", ignorenulls=True).over(before).alias("earlier"))
+    answered = rows.where(F.col("request.asks")).join(earlier, [*CELL_KEY, "part"], "left")
+    answer = F.coalesce("found", "earlier")
+    return answered.select(
+        *CELL_KEY, "seq", *(F.col("request")[c].alias(c) for c in own),
+        F.coalesce(answer["value"], F.lit("")).alias("value"), answer["version_seq"].alias("version_seq"),
+    )
+
+
 @dataclass(frozen=True)
 class CellTable:
-    """A cell table stored as Parquet at ``path``, partitioned by family."""
+    """A cell table stored as Parquet at ``path``, partitioned by family.
+
+    ``order`` is the type of ``seq``.  A log without a single number to order it
+    can have a struct there, which is compared field by field.
+    """
 
     spark: SparkSession
     path: str
+    order: str = "bigint"
+
+    @property
+    def schema(self) -> str:
+        return f"row_key string, family string, qualifier string, value string, seq {self.order}"
 
     def exists(self) -> bool:
         try:
@@ -124,13 +158,13 @@ class CellTable:
 
     def create(self) -> "CellTable":
         """Create the table empty; creating an existing table does nothing."""
-        empty = self.spark.createDataFrame([], CELL_SCHEMA)
+        empty = self.spark.createDataFrame([], self.schema)
         empty.write.mode("ignore").partitionBy("family").parquet(self.path)
         return self
 
     def read(self) -> DataFrame:
         """Every stored version, in the cell column order."""
-        return self.spark.read.schema(CELL_SCHEMA).parquet(self.path).select(*CELL_COLUMNS)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*CELL_COLUMNS)
 
     def current(self) -> DataFrame:
         return current_cells(self.read())
@@ -195,3 +229,10 @@ SELECT user_id AS row_key, '{SCORE_FAMILY}' AS family, item_id AS qualifier,
        arg_max(score_text, seq) AS value, max(seq) AS seq
 FROM ({RATING_LOG_SQL}) log GROUP BY user_id, item_id
 """
+
+CELLS_AS_OF_SQL = f"""
+SELECT m.seq, m.user_id, m.item_id, coalesce(arg_max(c.value, c.seq), '') AS value, max(c.seq) AS version_seq
+FROM (SELECT DISTINCT seq, user_id, item_id FROM ({RATING_LOG_SQL}) l) m
+LEFT JOIN score_cells c ON c.family = '{SCORE_FAMILY}' AND c.row_key = m.user_id AND c.qualifier = m.item_id AND c.seq < m.seq
+GROUP BY ALL
+"""

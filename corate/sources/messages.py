@@ -97,15 +97,27 @@ _COMPLETE_SQL = " AND ".join(
     f"try(json_extract_string(value, '$.{field}')) IS NOT NULL" for field in ("id", "cid", "score")
 )
 
-RATING_LOG_SQL = f"""
+
+def rating_log_sql(table: str = "rating_messages", order: str = "seq") -> str:
+    """The valid messages of ``table``, with its columns ``order``."""
+    return f"""
 SELECT json_extract_string(value, '$.id') AS user_id,
        json_extract_string(value, '$.cid') AS item_id,
        json_extract_string(value, '$.score') AS score_text,
-       seq
-FROM (SELECT value, seq FROM rating_messages WHERE {_IS_OBJECT_SQL}) m
+       {order}
+FROM (SELECT value, {order} FROM {table} WHERE {_IS_OBJECT_SQL}) m
 WHERE {_COMPLETE_SQL}
 """
 
+
+RATING_LOG_SQL = rating_log_sql()
+
+# The least seq that at least half of all distinct ones do not exceed.
+MIDDLE_SEQ_SQL = """
+SELECT min(seq) FROM (SELECT seq, row_number() OVER (ORDER BY seq) AS place, count(*) OVER () AS n
+                      FROM (SELECT DISTINCT seq FROM rating_messages) d) WHERE 2 * place >= n
+"""
+
 # Reference SQL (DuckDB) for the invalid messages and their reasons.
 QUARANTINE_SQL = f"""
 SELECT DISTINCT seq, value,

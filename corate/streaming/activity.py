@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from corate.functions.scores import score_value
+from corate.session import ROCKSDB_PROVIDER
 from corate.sources.cells import SCORE_FAMILY, CellTable, current_cells, family_cells
 from corate.sources.messages import decoded_messages
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 ACTIVITY_VERSIONS_SCHEMA = "user_id string, activity bigint, change bigint, version bigint"
 
 

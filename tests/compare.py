@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import math
 import os
+from datetime import UTC, datetime
 
 import duckdb
 
-TABLES = ("rating_messages", "score_cells", "lookup_keys", "vertex_names", "score_edges")
+TABLES = ("rating_messages", "score_cells", "lookup_keys", "vertex_names", "score_edges", "topic_records")
 
 
 def data_dir() -> str:
@@ -37,6 +38,8 @@ def _norm(v):
         return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime) and v.tzinfo:
+        return v.astimezone(UTC).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     return v
@@ -52,6 +55,7 @@ def assert_same(spark_df, tables_dir: str, sql: str) -> None:
     got = spark_df.select(*cols).collect()
     a, b = normalised(got, cols), normalised(expected, cols)
     if a != b:
-        extra = [r for r in a if r not in set(b)][:5]
-        missing = [r for r in b if r not in set(a)][:5]
+        known, wanted = set(a), set(b)
+        extra = [r for r in a if r not in wanted][:5]
+        missing = [r for r in b if r not in known][:5]
         raise AssertionError(f"{len(a)} rows vs {len(b)} expected; extra {extra}; missing {missing}")

@@ -3,11 +3,11 @@ from pyspark.sql import functions as F
 from corate.operators import graph as G
 from corate.operators.components import user_components
 from corate.plans.analyse import ResultTables, analyse, invalid_scores
-from corate.sources.cells import CELL_SCHEMA, CellTable, drop_table, family_scan, table_exists
+from corate.sources.cells import CellTable, drop_table, family_scan, table_exists
 
 
 def _cells(spark, rows):
-    return spark.createDataFrame(rows, CELL_SCHEMA)
+    return spark.createDataFrame(rows, CellTable(spark, "").schema)
 
 
 def test_upsert_is_idempotent(spark, scratch):

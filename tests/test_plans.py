@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from corate import jobs
-from corate.streaming.source import topic_seq
 
 
 def _plan(df, adaptive=False):
@@ -32,7 +31,7 @@ def test_flagship_never_shuffles_pairs(spark):
         assert above[0].startswith("HashAggregate(keys=[block") and "partial_sum" in above[0]
         assert above[1].startswith("HashAggregate(keys=[block") and "partial_sum" not in above[1]
         sides = [line for line in lines[i + 1:i + 3] if line.startswith("Exchange")]
-        assert all(re.match(r"Exchange hashpartitioning\(block#\d+, \d+\)", line) for line in sides)
+        assert all(re.match(r"Exchange shufflepartitionidpassthrough\(direct_shuffle_partition_id\(block#\d+\), \d+\)", line) for line in sides)
     assert "SinglePartition" not in plan
     for bad in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
@@ -48,13 +47,3 @@ def test_score_family_filter_reaches_scan(spark):
     plan = _plan(jobs.store_ratings(spark, os.path.join(data_dir(), "sf0.001")))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(family,score\)", plan)
     assert "ReadSchema: struct<row_key:string,family:string,qualifier:string,value:string,seq:bigint>" in plan
-
-
-def test_topic_positions_order_batches_then_partitions_then_offsets(spark):
-    rows = [(0, 5), (0, 6), (1, 0), (3, 2)]
-    df = spark.createDataFrame(rows, "partition int, offset bigint")
-    seqs = [r.s for r in df.select(topic_seq(0).alias("s")).collect()]
-    later = [r.s for r in df.select(topic_seq(1).alias("s")).collect()]
-    assert seqs == sorted(seqs)
-    assert min(later) > max(seqs)
-    assert df.select(F.countDistinct(topic_seq(7))).first()[0] == len(rows)

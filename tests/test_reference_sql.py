@@ -6,9 +6,9 @@ import pytest
 
 from compare import assert_same, data_dir
 from corate import jobs
-from corate.operators import audit, components, graph, ratings, similarity
+from corate.operators import audit, components, graph, ratings, recommend, similarity, timeline
 from corate.plans import analyse
-from corate.sources import cells, messages, sinks
+from corate.sources import cells, messages, sinks, topics
 
 T = jobs.TARGET_USER
 CASES = {
@@ -21,6 +21,12 @@ CASES = {
     "ratings_by_user": ratings.RATINGS_BY_USER_SQL,
     "replayed_messages": audit.REPLAYED_MESSAGES_SQL,
     "late_overwrites": audit.LATE_OVERWRITES_SQL,
+    "topic_latest_ratings": topics.TOPIC_LATEST_RATINGS_SQL,
+    "raters_by_period": timeline.RATERS_BY_PERIOD_SQL,
+    "rating_sessions": timeline.RATING_SESSIONS_SQL,
+    "recommend_items": recommend.RECOMMEND_ITEMS_SQL,
+    "recommendation_backtest": recommend.BACKTEST_SQL,
+    "cells_as_of": cells.CELLS_AS_OF_SQL,
     "neighbors_nested": similarity.NEIGHBORS_NESTED_SQL,
     "item_rater_counts": ratings.ITEM_RATER_COUNTS_SQL,
     "corating_pairs": similarity.corating_pairs_sql(T),

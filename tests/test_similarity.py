@@ -129,14 +129,6 @@ def test_plan_is_declarative(small_ratings):
         assert bad not in plan
 
 
-def test_block_keys_are_one_to_one(spark):
-    for n in (1, 3, 8, 16):
-        keys = S.block_keys(spark, n)
-        df = spark.createDataFrame([(k,) for k in keys], "k int").repartition(n, "k")
-        sizes = df.groupBy(F.spark_partition_id().alias("p")).count().collect()
-        assert len(sizes) == n and all(r["count"] == 1 for r in sizes)
-
-
 def test_approx_equals_exact_without_sampling(small_ratings):
     from corate.operators.approx import approx_similar_users_all
 
