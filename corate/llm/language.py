@@ -102,6 +102,9 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], margin: f
         for texts in batches:
             yield classify(texts.fillna(""), coders)
 
+    # Spark would otherwise work it out once more for a later filter on the result.
+    best = best.asNondeterministic()
+
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     docs = docs.drop("lang_pred", "score", "rejected")
     if not names:

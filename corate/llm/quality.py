@@ -28,6 +28,9 @@ RULES = (
     ("repeated words", "n_repeat_words > 0.3 * n_words", "n_repeat_words < 0.1 * n_words"),
     ("repeated lines", "n_dup_lines > 0.5 * n_lines", "n_dup_lines < 0.1 * n_lines"),
 )
+#: Too short or mostly repeated texts fail outright. They teach nothing about the rules: in the estimate
+#: they would pass for the bad documents and leave those that the rules are to find among the good.
+FAILS = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
 #: Starting beliefs: the share of good documents, and how often a vote is against a good and a bad document.
 GOOD, AGAINST_GOOD, AGAINST_BAD = 0.8, 0.05, 0.5
 #: The estimate is done when no rate moves by more than this in a round.
@@ -104,23 +107,24 @@ def estimate(voted: DataFrame, n_rules: int) -> tuple[float, list[tuple[float, f
     return good, beliefs
 
 
-def judge_quality(docs: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
-    """One row for each row of ``docs``: doc_id, the counts, ``votes``, ``quality`` and ``good``.
+def judge_quality(docs: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES, fails: str = FAILS) -> DataFrame:
+    """One row for each row of ``docs``: doc_id, the counts, ``failed``, ``votes``, ``quality`` and ``good``.
 
-    ``quality`` is the probability that the document is good, and ``good`` says
-    whether it is at least one half. Only ``doc_id`` and ``text`` are read. An
-    empty text has no words: rules that compare counts with zero words vote as
-    written. An empty table gives no rows.
+    ``failed`` is the SQL condition ``fails`` on the counts. ``quality`` is the
+    probability, by the votes, that the document is good, and ``good`` says whether it
+    is at least one half and the document hasn't failed. Only ``doc_id`` and ``text``
+    are read. An empty text has no words: rules that compare counts with zero words
+    vote as written. Repeated rows count and are judged each. An empty table gives no rows.
     """
-    voted = checkpointed(text_features(docs).withColumn("votes", F.array(*(vote(a, f) for _, a, f in rules))))
-    quality = probability(*estimate(voted, len(rules)))
-    return voted.withColumn("quality", quality).withColumn("good", F.col("quality") >= 0.5)
+    voted = text_features(docs).withColumns({"failed": F.expr(fails), "votes": F.array(*(vote(a, f) for _, a, f in rules))})
+    voted = checkpointed(voted)
+    quality = probability(*estimate(voted.where("not failed"), len(rules)))
+    return voted.withColumn("quality", quality).withColumn("good", ~F.col("failed") & (F.col("quality") >= 0.5))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The verdict on every document; too short and mostly repeated texts fail outright."""
-    failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
+    """The verdict on every document."""
     return judge_quality(table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & F.col("good")).alias("kept"), "quality",
+        F.col("failed").alias("base_failed"), F.col("good").alias("kept"), "quality",
     )
