@@ -18,8 +18,14 @@ from corate.session import fresh_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents whose language can't be told; the others get the one found."""
-    found = identify_language(docs, fit_dictionaries(docs))
+    """Drops documents whose language can't be told; the others get the one found.
+
+    Where no document names its language there is nothing to learn from, and all stay.
+    """
+    dictionaries = fit_dictionaries(docs)
+    if not dictionaries:
+        return docs
+    found = identify_language(docs, dictionaries)
     return found.where("not rejected").withColumn("lang", found.lang_pred).select(*docs.columns)
 
 
