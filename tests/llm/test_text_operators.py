@@ -151,7 +151,7 @@ def test_attention_gradients():
 
 def test_rare_words_keep_their_frequency(spark, monkeypatch):
     docs = docs_of(spark, [f"{prose(i % 3, 30)} {prose(i, 5)}" for i in range(12)] + ODD[:5])
-    monkeypatch.setattr(language_model, "STEPS", 3)
+    monkeypatch.setattr(language_model, "TASK_WINDOWS", 100)
     scores = lambda: {r.doc_id: (r.n_known, r.base_score, r.score) for r in language_model.score_texts(docs, docs.where("doc_id > 2"), MODEL).collect()}
     all_common = scores()
     monkeypatch.setattr(language_model, "COMMON_WORDS", 4)
