@@ -65,7 +65,7 @@ def test_large_group_of_near_duplicates_has_all_links(spark):
 def test_repeated_passages(spark):
     line = prose(4, 12)
     docs = docs_of(spark, [f"own words\n{line}.", f"{line.upper()}. Short one.", "Short one.", *ODD])
-    spans = repeated_passages.repeated_spans(docs)
+    spans = repeated_passages.repeated_spans(docs, least_length=1)
     assert [(r.doc_id, r.start, r.end, r.kept_doc_id, r.kept_start) for r in spans.collect()] == [(1, 0, len(line) + 1, 0, 10)]
     assert {r.doc_id: r.text for r in repeated_passages.remove_spans(docs, spans).collect()}[1] == " Short one."
 
@@ -74,10 +74,24 @@ def test_repeated_short_sentences(spark):
     line = "We came. We saw it. Then we left. It rained."
     texts = [line, f"Other words.\n{line}", f"Who knows? {line} Nobody.", "Go on. " * 9, "It rained. Nobody."]
     docs = docs_of(spark, texts)
-    left = {r.doc_id: r.text for r in repeated_passages.remove_spans(docs, repeated_passages.repeated_spans(docs)).collect()}
+    left = {r.doc_id: r.text for r in repeated_passages.remove_spans(docs, repeated_passages.repeated_spans(docs, least_length=1)).collect()}
     assert [left[i].strip() for i in range(5)] == [line, "Other words.", "Who knows? Nobody.", "Go on. Go on. Go on.", texts[4]]
 
 
+def test_long_passages_go_and_common_sentences_stay(spark):
+    common, passage = prose(5, 10) + ".", ". ".join(prose(s, 12) for s in range(10, 15)) + "."
+    texts = [f"{prose(20 + i, 15)}. {common} {prose(40 + i, 15)}.\n{common}\n{prose(60 + i, 9)}." for i in range(30)]
+    texts[7] += "\n" + passage
+    texts[9] = f"{prose(80, 8)} {passage} {prose(81, 8)}"
+    texts[11] += "\n\n" + passage.replace(". ", ".\n\n")
+    docs = docs_of(spark, [*texts, *ODD])
+    left = {r.doc_id: r.text for r in repeated_passages.remove_spans(docs, repeated_passages.repeated_spans(docs)).collect()}
+    assert {i for i, t in enumerate([*texts, *ODD]) if left[i] != t} == {9, 11}
+    inner = passage.split(". ")[1:]
+    assert not any(s in left[9] or s in left[11] for s in inner) and left[9].startswith(prose(80, 8)) and left[11].strip() == texts[11].split("\n\n")[0]
+    assert repeated_passages.repeated_spans(docs_of(spark, [])).count() == 0
+
+
 def test_mix_meets_targets_and_repeats(spark):
     assert mixing.target_sizes([10, 10, 980], [1, 1, 1]) == [30.0, 30.0, 940.0]
     docs = docs_of(spark, [prose(i, 200) for i in range(60)] + ODD[:4], lambda i: (None, "a", "b")[i % 3])
