@@ -16,6 +16,7 @@ from corate.functions.similarity import MAX_RATING, TOP_K
 from corate.operators import approx, audit, components, core, graph, ratings, recommend, similarity, timeline
 from corate.operators.ratings import DROP
 from corate.plans import analyse as analyse_plan
+from corate.plans import erasure
 from corate.session import checkpointed, fresh_dir
 from corate.sources import cells as cellstore
 from corate.sources import sinks
@@ -398,6 +399,11 @@ def analyse_command(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyse_plan.analyse(_score_cells(spark, tables_dir), tables, on_invalid=DROP)
 
 
+def erase_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All three tables after the users named in ``lookup_keys`` were erased from the score cells."""
+    users = _table(spark, tables_dir, "lookup_keys")
+    return erasure.current_tables(*erasure.erase_users(_score_cells(spark, tables_dir), users, fresh_dir(spark, "erasure"), on_invalid=DROP))
+
 
 def table_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create a store table from the score cells, name it in the catalog, read it, then drop the name.

@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same, data_dir
 from corate import jobs
 from corate.operators import audit, components, graph, ratings, recommend, similarity, timeline
-from corate.plans import analyse
+from corate.plans import analyse, erasure
 from corate.sources import cells, messages, sinks, topics
 
 T = jobs.TARGET_USER
@@ -47,6 +47,7 @@ CASES = {
     "store_ratings": analyse.STORE_RATINGS_SQL,
     "invalid_scores": analyse.INVALID_SCORES_SQL,
     "analyse_command": analyse.ANALYSE_COMMAND_SQL,
+    "erase_users": erasure.ERASE_USERS_SQL,
     "neighbor_lookup": sinks.NEIGHBOR_LOOKUP_SQL,
     "activity_lookup": sinks.ACTIVITY_LOOKUP_SQL,
     "stored_neighbors_flat": sinks.STORED_NEIGHBORS_FLAT_SQL,
