@@ -29,10 +29,10 @@ from corate.session import checkpointed
 
 WORDS = 5
 THRESHOLD = 0.8
-#: MinHash values of a document, and how many in a row form a band. At the threshold 2 pairs in
-#: 10,000 share no band, and fewer above it.
+#: MinHash values of a document, and how many in a row form a band. At the threshold 3 pairs in
+#: 10 million share no band, and fewer above it.
 HASHES = 64
-BAND = 4
+BAND = 3
 #: A pair is dropped when it reaches the threshold with less than this probability.
 TOLERANCE = 1e-5
 #: MinHash values compared before each look at that probability.

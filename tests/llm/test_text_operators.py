@@ -62,6 +62,32 @@ def test_large_group_of_near_duplicates_has_all_links(spark):
     assert {(r.class_id, r.links) for r in got} == {(0, 699)}
 
 
+def test_pairs_at_the_threshold_share_a_band():
+    bands = near_duplicates.HASHES // near_duplicates.BAND
+    assert (1 - near_duplicates.THRESHOLD**near_duplicates.BAND) ** bands < near_duplicates.TOLERANCE
+
+
+def test_near_duplicates_equal_brute_force(spark):
+    rng, texts = np.random.default_rng(7), []
+    for base in range(8):
+        words = prose(100 + base, 120).split()
+        for _ in range(12):  # changed words, each of which is in five n-grams, give similarities around the threshold
+            own = list(words)
+            for at in rng.integers(0, len(own), rng.integers(0, 6)):
+                own[at] = "x" + str(rng.integers(1000))
+            texts.append(" ".join(own))
+    grams = [frozenset(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    alike = {g: {h for h in set(grams) if h != g and len(g & h) >= 0.8 * len(g | h)} for g in set(grams)}
+    got = near_duplicates.near_duplicates(docs_of(spark, texts)).collect()
+    assert {r.doc_id: r.links for r in got} == {i: len(alike[g]) for i, g in enumerate(grams)}
+    for r in got:
+        seen, ahead = set(), {grams[r.doc_id]}
+        while ahead:
+            seen |= ahead
+            ahead = set().union(*(alike[g] for g in ahead)) - seen
+        assert r.class_id == min(i for i, g in enumerate(grams) if g in seen)
+
+
 def test_repeated_passages(spark):
     line = prose(4, 12)
     docs = docs_of(spark, [f"own words\n{line}.", f"{line.upper()}. Short one.", "Short one.", *ODD])
