@@ -76,24 +76,27 @@ def test_dense_ids_ignore_partitioning(spark):
 
 
 def test_small_graph(spark):
-    vertices = spark.createDataFrame([(1, "u1"), (2, "u2"), (3, "m1"), (4, "m2"), (4, "m2")], "vid bigint, name string")
-    edges = spark.createDataFrame([(1, 3, 4), (2, 3, 3), (2, 4, 1), (2, 9, 5), (2, 9, 5)], "src bigint, dst bigint, score int")
+    vertices = spark.createDataFrame([(10, "ada"), (11, "bo"), (12, "cy"), (20, "tea"), (21, "jam"), (21, "jam")], "vid bigint, name string")
+    edges = [(10, 20, 7), (10, 21, 2), (11, 21, 10), (12, 20, 0), (12, 30, 6), (12, 30, 6), (40, 20, 5)]
+    edges = spark.createDataFrame(edges, "src bigint, dst bigint, score int")
     vset, e = G.property_graph(vertices, edges)
-    assert {(r.vid, r.name) for r in vset.collect()} == {(1, "u1"), (2, "u2"), (3, "m1"), (4, "m2"), (9, "defaultUser")}
-    assert G.triplets(vset, e).count() == 5
+    named = {(10, "ada"), (11, "bo"), (12, "cy"), (20, "tea"), (21, "jam")}
+    assert {(r.vid, r.name) for r in vset.collect()} == named | {(30, "defaultUser"), (40, "defaultUser")}
+    assert G.triplets(vset, e).count() == 7
     agg = {r.vid: (r.edges, r.score_sum) for r in G.aggregate_messages(
         vset, e, {"edges": F.lit(1).cast("bigint"), "score_sum": F.col("score").cast("bigint")}).collect()}
-    assert agg == {1: (1, 4), 2: (4, 14)}
-    assert {(r.vid, r.as_src, r.as_dst) for r in G.missing_endpoints(vertices, edges).collect()} == {(9, 0, 2)}
+    assert agg == {10: (2, 9), 11: (1, 10), 12: (3, 12), 40: (1, 5)}
+    assert {(r.vid, r.as_src, r.as_dst) for r in G.missing_endpoints(vertices, edges).collect()} == {(30, 0, 2), (40, 1, 0)}
 
 
 def test_numbering_of_ratings(spark):
-    r = spark.createDataFrame([("u1", "m1", 4), ("u2", "m1", 3), ("u2", "m2", 1)], "user_id string, item_id string, score int")
+    r = [("bo", "tea", 7), ("Bo", "tea", 2), ("ada", "jam", 10), ("ada", "Jam", 0), ("bo", "jam", 5)]
+    r = spark.createDataFrame(r, "user_id string, item_id string, score int")
     users = G.user_vertex_ids(r)
-    items = G.item_vertex_ids(r, 2)
-    assert {(x.user_id, x.vid) for x in users.collect()} == {("u1", 0), ("u2", 1)}
-    assert {(x.item_id, x.vid) for x in items.collect()} == {("m1", 3), ("m2", 4)}
-    assert G.encoded_edges(r, users, items).count() == 3
+    items = G.item_vertex_ids(r, 3)
+    assert {(x.user_id, x.vid) for x in users.collect()} == {("Bo", 0), ("ada", 1), ("bo", 2)}
+    assert {(x.item_id, x.vid) for x in items.collect()} == {("Jam", 4), ("jam", 5), ("tea", 6)}
+    assert {(x[0], x[1]) for x in G.encoded_edges(r, users, items).select("src", "dst").collect()} == {(2, 6), (0, 6), (1, 5), (1, 4), (2, 5)}
 
 
 def _components_by_hand(pairs):

@@ -110,17 +110,17 @@ def test_neighbors_json_and_nested(small_ratings):
 
 
 def test_neighbor_list_keeps_given_order(spark):
-    df = spark.createDataFrame(
-        [([("1", 1), ("2", 1), ("3", 4)],)], "l array<struct<id:string,relevance:bigint>>"
-    )
-    text = df.select(neighbors_json("l").alias("j")).first()["j"]
-    assert text == '[{"id":"1","relevance":1},{"id":"2","relevance":1},{"id":"3","relevance":4}]'
+    df = spark.createDataFrame([([("zoe", -3), ("ada", 12), ("7", 12)],), ([],)], "l array<struct<id:string,relevance:bigint>>")
+    texts = {r["j"] for r in df.select(neighbors_json("l").alias("j")).collect()}
+    assert texts == {'[{"id":"zoe","relevance":-3},{"id":"ada","relevance":12},{"id":"7","relevance":12}]', "[]"}
 
 
-def test_two_user_graph_relevance(spark):
-    r = spark.createDataFrame([("u1", "m1", 4), ("u2", "m1", 3), ("u2", "m2", 1)], "user_id string, item_id string, score int")
-    assert {x.relevance for x in S.all_pairs_relevance(r).collect()} == {9}
-    assert {x.relevance for x in S.all_pairs_relevance(r, max_rating=5).collect()} == {4}
+def test_relevance_adds_up_over_shared_items(spark):
+    r = [("ada", "tea", 7), ("ada", "jam", 10), ("bo", "tea", 2), ("bo", "jam", 9), ("cy", "jam", 0), ("cy", "egg", 5)]
+    r = spark.createDataFrame(r, "user_id string, item_id string, score int")
+    for top, expected in ((10, {"ada bo": 14, "ada cy": 0, "bo cy": 1}), (5, {"ada bo": 4, "ada cy": -5, "bo cy": -4})):
+        got = {(x.user_id, x.neighbor_id): x.relevance for x in S.all_pairs_relevance(r, max_rating=top).collect()}
+        assert got == {pair: n for names, n in expected.items() for pair in (tuple(names.split()), tuple(names.split()[::-1]))}
 
 
 def test_plan_is_declarative(small_ratings):
