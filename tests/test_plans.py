@@ -22,16 +22,16 @@ def _plan(df, adaptive=False):
 def test_flagship_never_shuffles_pairs(spark):
     plan = _plan(jobs.similar_users_all(spark, os.path.join(data_dir(), "sf0.001")))
     lines = [line.strip(" :+-*()0123456789") for line in plan.splitlines()]
-    joins = [i for i, line in enumerate(lines) if line.startswith("SortMergeJoin [block")]
-    assert joins
-    for i in joins:
-        # Pairs exist only above the block join: walking up from it, the
-        # partial and the final block sums come before any exchange.
-        above = [line for line in reversed(lines[:i]) if not line.startswith(("Project", "Filter"))]
-        assert above[0].startswith("HashAggregate(keys=[block") and "partial_sum" in above[0]
-        assert above[1].startswith("HashAggregate(keys=[block") and "partial_sum" not in above[1]
-        sides = [line for line in lines[i + 1:i + 3] if line.startswith("Exchange")]
-        assert all(re.match(r"Exchange shufflepartitionidpassthrough\(direct_shuffle_partition_id\(block#\d+\), \d+\)", line) for line in sides)
+    made = [i for i, line in enumerate(lines) if line.startswith("MapInArrow")]
+    assert len(made) == 1
+    # Pairs are summed inside one step, from ratings dealt out by cell; above it, each
+    # user's best neighbors are cut to the first few before any exchange.
+    above = [line for line in reversed(lines[:made[0]]) if not line.startswith(("Project", "Filter", "Sort"))]
+    assert above[0].startswith("WindowGroupLimit") and "Partial" in above[0]
+    assert above[1].startswith("Exchange hashpartitioning(user_id")
+    below = [line for line in lines[made[0] + 1:] if not line.startswith(("Project", "Filter"))]
+    assert re.match(r"Exchange shufflepartitionidpassthrough\(direct_shuffle_partition_id\(cell#\d+\), \d+\)", below[0])
+    assert not any("Join" in line for line in lines[:made[0]])
     assert "SinglePartition" not in plan
     for bad in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
