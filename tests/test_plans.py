@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir
 from corate import jobs
+from corate.operators.approx import approx_item_rater_counts
 
 
 def _plan(df, adaptive=False):
@@ -37,6 +38,15 @@ def test_flagship_never_shuffles_pairs(spark):
         assert bad not in plan
 
 
+def test_rater_sketches_are_not_sent(spark):
+    ratings = spark.createDataFrame([("ada", "tea"), ("bo", "tea"), ("ada", "jam")], "user_id string, item_id string")
+    counts = approx_item_rater_counts(ratings)
+    lines = [line.strip(" :+-*()0123456789") for line in _plan(counts).splitlines()]
+    sketches = [i for i, line in enumerate(lines) if "approx_count_distinct" in line]
+    assert sketches and not any(line.startswith("Exchange") for line in lines[:max(sketches)])
+    assert {(r.item_id, round(r.raters_estimate)) for r in counts.collect()} == {("tea", 2), ("jam", 1)}
+
+
 def test_message_scan_reads_two_columns(spark):
     plan = _plan(jobs.latest_ratings(spark, os.path.join(data_dir(), "sf0.001")))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
