@@ -199,3 +199,17 @@ def test_skewed_user_and_item_match_brute_force(spark):
     for split, hot, blocks in ((20, 30, 8), (50_000, 10, 9), (5, 5, 4)):
         got = _lists(S.similar_users_all(ratings, blocks=blocks, split_ratings=split, hot_raters=hot))
         assert got == expected
+
+
+def test_many_cells_and_targets_match_brute_force(spark, monkeypatch):
+    # Made-up ratings. So few ratings fit a cell that the grid has more cells than were asked for.
+    from corate.operators import pairs
+
+    monkeypatch.setattr(pairs, "CELL_RATINGS", 60)
+    monkeypatch.setattr(pairs, "_PAIRS_AT_ONCE", 7)
+    data = [(f"u{u}", f"i{i}", (u * 5 + i * 3) % 14 - 1) for u in range(30) for i in range(12) if (u * i) % 3 != 1]
+    ratings = spark.createDataFrame(data, "user_id string, item_id string, score int")
+    expected = _brute_force_top(data)
+    assert _lists(S.similar_users_all(ratings, blocks=1)) == expected
+    targets = spark.createDataFrame([("u3",), ("u3",), ("u28",)], "user_id string")
+    assert _lists(S.similar_users_for_keys(ratings, targets, blocks=4)) == {u: expected[u] for u in ("u3", "u28")}
