@@ -138,6 +138,22 @@ def test_later_messages_do_not_change_recommendations(spark):
     assert recommend.middle_seq(log(past + past[:3])) == 2
 
 
+def test_recommendations_of_many_cells_match_plain_sums(spark, monkeypatch):
+    # Made-up ratings. Few of them fit a column, and users have from one neighbor to all others.
+    monkeypatch.setattr(recommend, "COLUMN_RATINGS", 60)
+    score = {(f"u{u}", f"i{i}"): (u * 5 + i * 3) % 14 - 1 for u in range(20) for i in range(90) if (u * i + u) % (2 + 3 * u) < 2}
+    near = [(f"u{u}", f"u{v}") for u in range(19) for v in range(u % 5, 20, u + 1)]
+    ratings = spark.createDataFrame([(*key, s) for key, s in score.items()], "user_id string, item_id string, score int")
+    sums = {}
+    for u, v in near:
+        for (rater, item), s in score.items():
+            if rater == v and (u, item) not in score:
+                sums.setdefault(u, {}).setdefault(item, []).append(min(max(s, 0), 10))
+    expected = {(u, i, sum(s), n) for u, of in sums.items() for n, (i, s) in enumerate(sorted(of.items(), key=lambda x: (-sum(x[1]), x[0]))[:4], 1)}
+    found = recommend.recommend_items(ratings, spark.createDataFrame(near, "user_id string, neighbor_id string"), 4)
+    assert {tuple(r) for r in found.collect()} == expected and len(expected) > 50
+
+
 def test_chart_is_right_after_every_trigger(spark, scratch):
     day = 24 * 60
     files = [
