@@ -162,6 +162,32 @@ def test_approx_relevance_is_exact_for_proposed_pairs(spark):
         assert all(r.relevance == exact[r.user_id, r.neighbor_id] for r in got)
 
 
+def test_approx_finds_offered_raters_in_every_cell(spark, monkeypatch):
+    # Made-up ratings: everyone rates two large items, and few others. Few ratings fit a cell of the grid.
+    from corate.operators import pairs
+    from corate.operators.approx import approx_similar_users_all
+
+    monkeypatch.setattr(pairs, "CELL_RATINGS", 100)
+    monkeypatch.setattr(pairs, "_PAIRS_AT_ONCE", 7)
+    rows = [(f"u{u:02}", f"m{i}", (u * 7 + i * 3) % 13 - 1) for u in range(50) for i in range(9) if i < 2 or (u * i) % 5 == i % 5]
+    ratings = spark.createDataFrame(rows, "user_id string, item_id string, score int")
+    numbered = pairs.numbered_ratings(ratings, max_offered=12)
+    items = [r.item for r in numbered.ratings.groupBy("item").count().orderBy("item").collect()]
+    names = {r.user: r.user_id for r in numbered.users.collect()}
+    offered = {(names[r.user], f"m{items.index(r.item)}") for r in numbered.ratings.where("offered").collect()}
+    assert 0 < len(offered) < len(rows)
+    rated = {}
+    for u, i, s in rows:
+        rated.setdefault(u, {})[i] = s
+    expected = {}
+    for u, own in rated.items():
+        near = [(-sum(10 - abs(own[i] - of[i]) for i in own.keys() & of.keys()), v) for v, of in rated.items() if v != u and any((v, i) in offered for i in own)]
+        expected[u] = [(v, -r) for r, v in sorted(near)[:5]]
+    assert _lists(approx_similar_users_all(ratings, max_raters=12)) == expected
+    plan = approx_similar_users_all(ratings, max_raters=12)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "HashAggregate(keys=[user_id" not in plan
+
+
 def _brute_force_top(rows, k=5, max_rating=10):
     import pandas as pd
 
