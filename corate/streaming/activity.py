@@ -3,9 +3,9 @@
 Two ways, both appending one row per touched user after each trigger; reading
 leaves out users whose activity fell to zero (every current text invalid):
 
-* :func:`live_activity` keeps keyed streaming state per user and item (newest
-  seq and validity) and appends by how much each user's activity changed, so a
-  trigger's work depends only on its own messages;
+* :func:`live_activity` keeps the newest seq and validity of every user and item
+  as streaming state, dealt to many small groups, and appends by how much each
+  user's activity changed, so a trigger reads only the groups of its own messages;
 * :func:`activity_updater` is a hook for the ingest command that recounts
   the touched users from the store's current cells (simple, but each trigger
   reads the store's score family), of which the latest version counts.
@@ -25,6 +25,10 @@ from corate.session import ROCKSDB_PROVIDER
 from corate.sources.cells import SCORE_FAMILY, CellTable, current_cells, family_cells
 from corate.sources.messages import decoded_messages
 
+# Groups that users and items are dealt to. Python is called once for each group that a trigger
+# touches, and one call takes as long as reading some thousand entries of a group.
+STATE_GROUPS = 1 << 12
+
 ACTIVITY_VERSIONS_SCHEMA = "user_id string, activity bigint, change bigint, version bigint"
 
 
@@ -71,23 +75,29 @@ def _rating_validity_processor() -> StatefulProcessor:
     """
 
     class RatingValidity(StatefulProcessor):
-        """Keyed by user and item: seq and validity of the newest message seen."""
+        """Keyed by group: seq and validity of the newest message of each user and item in it."""
 
         def init(self, handle: StatefulProcessorHandle) -> None:
-            self.newest = handle.getValueState("newest", "seq long, valid boolean")
+            schema = "users array<string>, items array<string>, seqs array<bigint>, valid array<boolean>"
+            self.newest = handle.getValueState("newest", schema)
 
         def handleInputRows(self, key, rows, timerValues=None):
-            before = self.newest.get()
-            newest = before
+            users, items, seqs, valid = self.newest.get() or ([], [], [], [])
+            newest = dict(zip(zip(users, items), zip(seqs, valid)))
+            before = {}
             for part in rows:
-                last = part.loc[part["seq"].idxmax()]
-                if newest is None or last["seq"] > newest[0]:
-                    newest = (int(last["seq"]), bool(last["valid"]))
-            if newest is not before:
-                self.newest.update(newest)
-            change = int(newest[1]) - (int(before[1]) if before is not None else 0)
-            if change:
-                yield pd.DataFrame({"user_id": [key[0]], "change": [change]})
+                for user, item, seq, ok in zip(*(part[c].tolist() for c in ("user_id", "item_id", "seq", "valid"))):
+                    known = newest.get((user, item))
+                    if known is None or seq > known[0]:
+                        before.setdefault((user, item), known is not None and known[1])
+                        newest[user, item] = (seq, ok)
+            if before:
+                users, items = zip(*newest)
+                seqs, valid = zip(*newest.values())
+                self.newest.update((list(users), list(items), list(seqs), list(valid)))
+            changes = [(pair[0], int(newest[pair][1]) - int(was)) for pair, was in before.items() if newest[pair][1] != was]
+            if changes:
+                yield pd.DataFrame(changes, columns=["user_id", "change"])
 
         def close(self) -> None:
             pass
@@ -98,11 +108,11 @@ def _rating_validity_processor() -> StatefulProcessor:
 def live_activity(messages: DataFrame, path: str, checkpoint: str) -> None:
     """Drain a message stream, keeping each user's activity current in ``path`` after every trigger.
 
-    The state is keyed by user and item in the streaming state store (RocksDB,
-    which the session is switched to): the newest ``seq`` seen and whether its
-    text is a usable score.  So the work for a user with very many messages is
-    shared by all tasks.  A trigger touches only the users and items in it,
-    whatever the size of the history; an older or replayed message changes
+    The streaming state store (RocksDB, which the session is switched to) holds
+    for every user and item the newest ``seq`` seen and whether its text is a
+    usable score.  They are dealt to groups by the hash of both, so the work for a
+    user with very many messages is shared by all tasks.  A trigger reads and writes
+    only the groups of its own messages; an older or replayed message changes
     nothing, and an invalid overwrite lowers the count until a valid text
     arrives.  Validity is computed on the JVM side; the keyed function only
     compares seqs and gives changes of 1 or -1, which are summed by user.
@@ -115,7 +125,8 @@ def live_activity(messages: DataFrame, path: str, checkpoint: str) -> None:
     valid = decoded_messages(messages).where(F.col("reason").isNull()).select(
         "user_id", "item_id", "seq", score_value("score_text").isNotNull().alias("valid")
     )
-    changes = valid.groupBy("user_id", "item_id").transformWithStateInPandas(
+    group = F.pmod(F.xxhash64("user_id", "item_id"), F.lit(STATE_GROUPS)).alias("group")
+    changes = valid.select(group, "*").groupBy("group").transformWithStateInPandas(
         statefulProcessor=_rating_validity_processor(),
         outputStructType="user_id string, change long",
         outputMode="Update",
