@@ -239,3 +239,23 @@ def test_many_cells_and_targets_match_brute_force(spark, monkeypatch):
     assert _lists(S.similar_users_all(ratings, blocks=1)) == expected
     targets = spark.createDataFrame([("u3",), ("u3",), ("u28",)], "user_id string")
     assert _lists(S.similar_users_for_keys(ratings, targets, blocks=4)) == {u: expected[u] for u in ("u3", "u28")}
+
+
+def test_neighbors_beyond_the_most_active_match_brute_force(spark, monkeypatch):
+    # Made-up ratings with many equal scores: few users rate much, and the best neighbors are often not among them.
+    import random
+
+    from corate.operators import pairs
+
+    rng = random.Random(3)
+    data = {}
+    for u in range(150):
+        for i in rng.sample(range(u % 4 * 5, 60), 40 if u < 6 else rng.choice((1, 2, 5, 9, 14))):
+            data[f"u{u}", f"i{i}"] = rng.choice((0, 7, 8, 8, 8, 9, 10, 10, 25, -3))
+    data = [(*key, score) for key, score in data.items()]
+    ratings = spark.createDataFrame(data, "user_id string, item_id string, score int")
+    expected = _brute_force_top(data)
+    for most, at_once, blocks in ((6, 1 << 20, 4), (7, 40, 9), (3, 1 << 20, 1), (40, 700, 6)):
+        monkeypatch.setattr(pairs, "MOST_ACTIVE", most)
+        monkeypatch.setattr(pairs, "_PAIRS_AT_ONCE", at_once)
+        assert _lists(S.similar_users_all(ratings, blocks=blocks)) == expected
